@@ -1,0 +1,181 @@
+"""Small building blocks: projection, filters, totals, running values, sorts.
+
+Each is a thin, composable ``DataFrame -> DataFrame`` step built from
+Spark's own operators, usable with ``DataFrame.transform``.  Filters stay
+declarative so Catalyst can push them into the scan.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+# Projection -------------------------------------------------------------------
+
+def select_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
+    """Keep the given columns, in the given order."""
+    return df.select(*cols)
+
+
+def select_aliased(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep columns (qualified names allowed, e.g. ``"l.order_id"``) under new names."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename several columns at once; names missing from ``df`` are ignored."""
+    present = {c.lower(): c for c in df.columns}
+    real = {present[k.lower()]: v for k, v in mapping.items() if k.lower() in present}
+    return df.withColumnsRenamed(real)
+
+
+def prefix_collisions(df: DataFrame, other: DataFrame, prefix: str,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Prefix ``df``'s columns that also occur in ``other`` (except ``keep``)."""
+    clash = {c for c in df.columns if c in set(other.columns)} - set(keep)
+    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in clash})
+
+
+def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.drop(*cols)
+
+
+def derive_columns(df: DataFrame, levels: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """Add computed columns level by level; a level may use earlier levels."""
+    for level in levels:
+        df = df.withColumns(dict(level))
+    return df
+
+
+def tag_literal(df: DataFrame, name: str, value) -> DataFrame:
+    return df.withColumn(name, F.lit(value))
+
+
+def stamp_ingestion(df: DataFrame, name: str = "ingestion_date",
+                    at: dt.datetime | None = None) -> DataFrame:
+    """Add a load-time stamp: ``at`` when given (repeatable), else the query time."""
+    stamp = F.lit(at).cast(T.TimestampType()) if at is not None else F.current_timestamp()
+    return df.withColumn(name, stamp)
+
+
+# Filters ----------------------------------------------------------------------
+
+def filter_conjunction(df: DataFrame, predicate: str | Column) -> DataFrame:
+    """Rows meeting a predicate given as SQL text or as a Column."""
+    return df.where(predicate)
+
+
+def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
+    return df.where(F.col(col) == F.lit(value))
+
+
+def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
+    """Inclusive range on a numeric or date column."""
+    return df.where(F.col(col).between(F.lit(lo), F.lit(hi)))
+
+
+def filter_date_range(df: DataFrame, col: str, start: dt.date | str,
+                      end: dt.date | str) -> DataFrame:
+    """Inclusive date range; ISO text bounds are read as dates."""
+    lo = F.to_date(F.lit(str(start)))
+    hi = F.to_date(F.lit(str(end)))
+    return df.where(F.col(col).between(lo, hi))
+
+
+def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Rows whose value is in the list (NULL never is)."""
+    return df.where(F.col(col).isin(list(values)))
+
+
+# Totals -----------------------------------------------------------------------
+
+def count_rows(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def count_values(df: DataFrame, col: str) -> DataFrame:
+    return df.agg(F.count(col).alias("values"))
+
+
+def count_distinct(df: DataFrame, col: str) -> DataFrame:
+    return df.agg(F.count_distinct(col).alias("distinct_values"))
+
+
+def sum_where(df: DataFrame, measure: str, predicate: str | Column) -> DataFrame:
+    """One total over a slice; NULL when the slice is empty."""
+    return df.where(predicate).agg(F.sum(measure).alias(f"{measure}_sum"))
+
+
+def avg_where(df: DataFrame, measure: str, predicate: str | Column) -> DataFrame:
+    return df.where(predicate).agg(F.avg(measure).alias(f"{measure}_avg"))
+
+
+def sum_by(df: DataFrame, key: str, measure: str) -> DataFrame:
+    return df.groupBy(key).agg(F.sum(measure).alias(f"{measure}_sum"))
+
+
+def sums_by_keys(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Several totals per combination of keys (partial sums before the shuffle)."""
+    return df.groupBy(*keys).agg(*[F.sum(m).alias(f"{m}_sum") for m in measures])
+
+
+def min_by_group(df: DataFrame, keys: Sequence[str], expr: Column, name: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.min(expr).alias(name))
+
+
+# Running values ---------------------------------------------------------------
+
+def running_sum(df: DataFrame, partition: Sequence[str], order: str, measure: str,
+                name: str) -> DataFrame:
+    """Cumulative sum; rows with equal order values share one value.
+
+    The frame is a range frame, so ties are summed together.  ``partition``
+    should split the data into bounded groups; with none, run it on
+    pre-aggregated rows only.
+    """
+    w = (Window.partitionBy(*partition).orderBy(order)
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumn(name, F.sum(measure).over(w))
+
+
+def previous_value(df: DataFrame, partition: Sequence[str], order: Sequence[str],
+                   measure: str, name: str, offset: int = 1) -> DataFrame:
+    """Value ``offset`` rows earlier; NULL on the first rows."""
+    w = Window.partitionBy(*partition).orderBy(*order)
+    return df.withColumn(name, F.lag(measure, offset).over(w))
+
+
+# Sorts and limits -------------------------------------------------------------
+
+def sort_by(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    return df.orderBy(*keys)
+
+
+def sort_by_hidden_aggregate(df: DataFrame, keys: Sequence[str], shown: Sequence[Column],
+                             sort: Column, descending: bool = True) -> DataFrame:
+    """Groups sorted by an aggregate that is not part of the output."""
+    out = df.groupBy(*keys).agg(*shown, sort.alias("_sort"))
+    order = F.col("_sort").desc_nulls_last() if descending else F.col("_sort").asc_nulls_last()
+    return out.orderBy(order, *keys).drop("_sort")
+
+
+def limit_rows(df: DataFrame, n: int) -> DataFrame:
+    """Any ``n`` rows."""
+    return df.limit(n)
+
+
+# Query composition ------------------------------------------------------------
+
+def cte_query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL (one statement, ``WITH`` steps allowed) over named DataFrames."""
+    return spark.sql(sql, **tables)
+
+
+def profile_table(df: DataFrame) -> DataFrame:
+    """Count, mean, standard deviation, min and max of every column, as text."""
+    return df.describe()
