@@ -284,3 +284,86 @@ def duplicate_raw_rows(spark, raw_dir) -> DataFrame:
 
 def profile_raw_tables(spark, raw_dir) -> DataFrame:
     return quality.profile_raw_tables(tables(spark, raw_dir))
+
+
+# Storing jobs: each writes under ``root`` (default: a new shared folder) ----------
+
+def _layers(spark: SparkSession, root: str | None):
+    from kontor.plans.layers import Layers
+    return Layers(spark, root)
+
+
+def register_raw_tables(spark, raw_dir, root: str | None = None) -> DataFrame:
+    from kontor.plans import layers as L
+    return L.register_raw_tables(spark, raw_dir, _layers(spark, root))
+
+
+def _ingest(table: str):
+    def job(spark, raw_dir, root: str | None = None, at: dt.datetime | None = None) -> DataFrame:
+        from kontor.plans import layers as L
+        return L.ingest(spark, raw_dir, table, _layers(spark, root), at)
+    job.__name__ = f"ingest_{table}"
+    job.__doc__ = f"Clean raw {table} and replace the processed table; returns the stored rows."
+    return job
+
+
+ingest_category = _ingest("category")
+ingest_division = _ingest("division")
+ingest_shipper = _ingest("shipper")
+ingest_customers = _ingest("customers")
+ingest_product = _ingest("product")
+ingest_order_headers = _ingest("order_headers")
+ingest_order_lines = _ingest("order_lines")
+ingest_shipping = _ingest("shipping")
+
+
+def _build(mart: str):
+    def job(spark, raw_dir, root: str | None = None, at: dt.datetime | None = None) -> DataFrame:
+        from kontor.plans import layers as L
+        return L.build_mart(tables(spark, raw_dir), mart, _layers(spark, root), at)
+    job.__name__ = f"build_{mart}_mart"
+    job.__doc__ = f"Store the {mart} mart as a presentation table; returns the stored rows."
+    return job
+
+
+build_line_product_mart = _build("line_product")
+build_line_customer_mart = _build("line_customer")
+build_sales_wide_mart = _build("sales_wide")
+build_on_order_mart = _build("on_order")
+
+
+def refresh_all_layers(spark, raw_dir, root: str | None = None,
+                       at: dt.datetime | None = None) -> DataFrame:
+    from kontor.plans import layers as L
+    return L.refresh_all_layers(spark, raw_dir, _layers(spark, root), at)
+
+
+def publish_results(spark, raw_dir, root: str | None = None) -> DataFrame:
+    from kontor.plans import layers as L
+    return L.publish_results(tables(spark, raw_dir), _layers(spark, root))
+
+
+def partition_lines_by_month(spark, raw_dir, root: str | None = None) -> DataFrame:
+    from kontor.plans import layers as L
+    return L.partition_lines_by_month(tables(spark, raw_dir), _layers(spark, root))
+
+
+def lines_of_year(spark, raw_dir, years: Sequence[int] = (2010, 2011),
+                  root: str | None = None) -> DataFrame:
+    from kontor.plans import layers as L
+    return L.lines_of_year(tables(spark, raw_dir), _layers(spark, root), years)
+
+
+def unparsed_dates(spark, raw_dir, root: str | None = None) -> DataFrame:
+    from kontor.plans import layers as L
+    return L.store_unparsed_dates(tables(spark, raw_dir), _layers(spark, root))
+
+
+# Approximate distinct counts -------------------------------------------------------
+
+def approx_distinct_customers_by_year(spark, raw_dir) -> DataFrame:
+    return kpis.approx_distinct_customers_by_year(tables(spark, raw_dir).line_customer)
+
+
+def approx_distinct_orders_by_product(spark, raw_dir) -> DataFrame:
+    return kpis.approx_distinct_orders_by_product(tables(spark, raw_dir).line_product)

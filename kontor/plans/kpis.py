@@ -61,22 +61,20 @@ def _year_totals(sales_wide: DataFrame, keys: Sequence[str], name: str, expr) ->
 
 # Product margin ----------------------------------------------------------------
 
-def product_margin(line_product: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Mean unit margin of each sold product, largest first.
-
-    The mean over a product's lines of its own margin is that margin, so
-    when ``products`` is given the lines are reduced to distinct product
-    ids first and joined to the products afterwards: the join then touches
-    one row per product instead of one per line.
+def product_margin(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Mean unit margin of each sold product over its lines, largest first.
+
+    Every line of a product carries the product's own margin, so the lines
+    are counted per product first (partial counts before the shuffle) and
+    joined to the products afterwards: the join sees one row per product
+    instead of one per line, and the hot product costs nothing extra.  The
+    mean is the exact sum (count x margin) over the count.
     """
-    if products is None:
-        out = line_product.groupBy("product_id", "product_name").agg(
-            _mean_double("margin_value").alias("avg_margin"))
-    else:
-        sold = line_product.select("product_id").distinct()
-        out = (products.join(sold, "product_id", "left_semi")
-               .select("product_id", "product_name",
-                       F.col("margin_value").cast(T.DoubleType()).alias("avg_margin")))
+    counted = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    out = products.join(counted, "product_id", "inner").select(
+        "product_id", "product_name",
+        F.try_divide((F.col("_lines") * F.col("margin_value")).cast(T.DoubleType()),
+                     F.col("_lines")).alias("avg_margin"))
     return out.orderBy(F.col("avg_margin").desc_nulls_last(), "product_id")
 
 
@@ -499,3 +497,32 @@ t AS (SELECT fiscal_year AS year, category_id AS item_id, CAST(sum(quantity) AS
       FROM o_sw WHERE fiscal_year IS NOT NULL GROUP BY 1, 2)
 SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY total DESC) AS INTEGER) AS rnk
 FROM t WHERE total IS NOT NULL""")
+
+
+# Approximate distinct counts ----------------------------------------------------------
+
+#: log2 of the HLL sketch's register count: relative error about 1.04 / 2^(k/2),
+#: 0.8% at 14.  Small sets are kept as exact lists of 26-bit hashes.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: str) -> F.Column:
+    """Distinct count estimated with a mergeable HLL sketch (DataSketches).
+
+    Sketches are built per task and merged, so the memory per group is
+    bounded whatever the group's size; for small groups the sketch still
+    holds the hashes themselves and the count is exact up to collisions.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))
+
+
+def approx_distinct_customers_by_year(line_customer: DataFrame) -> DataFrame:
+    """Estimated distinct buying customers per order year and country."""
+    return (_dated(line_customer)
+            .groupBy(F.col("fiscal_year").alias("year"), "country")
+            .agg(approx_distinct("customer_id").alias("customers")))
+
+
+def approx_distinct_orders_by_product(line_product: DataFrame) -> DataFrame:
+    """Estimated distinct orders containing each product."""
+    return line_product.groupBy("product_id").agg(approx_distinct("order_id").alias("orders"))

@@ -147,3 +147,40 @@ CLEANERS = {
     "order_lines": clean_order_lines,
     "shipping": clean_shipping,
 }
+
+
+# DuckDB reference text for the processed tables (load time 2013-01-15 UTC) ----------
+
+_AT_SQL = "TIMESTAMP '2013-01-15 00:00:00'"
+_DATE_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+             "THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END")
+
+INGEST_CATEGORY_SQL = f"""SELECT DISTINCT CategoryID AS category_id, CategoryName AS category_name,
+  Description AS description, {_AT_SQL} AS ingestion_date FROM category"""
+INGEST_DIVISION_SQL = f"""SELECT DISTINCT DivisionID AS division_id, DivisionName AS division_name,
+  {_AT_SQL} AS ingestion_date FROM division"""
+INGEST_SHIPPER_SQL = f"""SELECT DISTINCT ShipperID AS shipper_id, CompanyName AS company_shipper,
+  {_AT_SQL} AS ingestion_date FROM shipper"""
+INGEST_CUSTOMERS_SQL = f"""SELECT DISTINCT CustomerID AS customer_id, CompanyName AS company_name,
+  ContactName AS contact_name, City AS city, Country AS country, DivisionID AS division_id,
+  'Production' AS env, {_AT_SQL} AS ingestion_date FROM customers"""
+INGEST_PRODUCT_SQL = f"""SELECT ProductID AS product_id, ProductName AS product_name, SupplierID AS supplier_id,
+  CategoryID AS category_id, QuantityPerUnit AS qty_per_unit, UnitCost AS unit_cost, UnitPrice AS list_price,
+  UnitsInStock AS units_in_stock, UnitsOnOrder AS units_on_order, UnitsInStock + UnitsOnOrder AS total_units,
+  CAST(UnitPrice - UnitCost AS DECIMAL(18,2)) AS margin_value,
+  CAST((UnitsInStock + UnitsOnOrder) * UnitCost AS DECIMAL(18,2)) AS buying_cost,
+  CAST((UnitsInStock + UnitsOnOrder) * UnitPrice AS DECIMAL(18,2)) AS expected_revenue,
+  CAST(UnitsOnOrder * UnitPrice AS DECIMAL(18,2)) AS ordered_amount, {_AT_SQL} AS ingestion_date
+FROM product"""
+INGEST_ORDER_HEADERS_SQL = f"""WITH h AS (SELECT DISTINCT OrderID AS order_id, {_DATE_SQL.format(c='OrderDate')} AS order_date,
+  CustomerID AS customer_id, EmployeeID AS employee_id, ShipperID AS shipper_id, Freight AS freight
+  FROM order_headers)
+SELECT *, CAST(year(order_date) AS INTEGER) AS fiscal_year, {_AT_SQL} AS ingestion_date FROM h"""
+INGEST_ORDER_LINES_SQL = f"""SELECT DISTINCT OrderID AS order_id, LineNO AS line_no, ProductID AS product_id,
+  Quantity AS quantity, UnitPrice AS sale_price, Discount AS discount, {_AT_SQL} AS ingestion_date
+FROM order_lines"""
+INGEST_SHIPPING_SQL = f"""WITH s AS (SELECT DISTINCT * FROM shipping)
+SELECT OrderID AS order_id, LineNO AS line_no, ShipperID AS shipper_id, CustomerID AS customer_id,
+  ProductID AS product_id, EmployeeID AS employee_id, {_DATE_SQL.format(c='ShipmentDate')} AS shipping_date,
+  CAST(year({_DATE_SQL.format(c='ShipmentDate')}) AS INTEGER) AS sh_fiscal_year, {_AT_SQL} AS ingestion_date
+FROM s"""
