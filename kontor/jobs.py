@@ -367,3 +367,42 @@ def approx_distinct_customers_by_year(spark, raw_dir) -> DataFrame:
 
 def approx_distinct_orders_by_product(spark, raw_dir) -> DataFrame:
     return kpis.approx_distinct_orders_by_product(tables(spark, raw_dir).line_product)
+
+
+# Streams: run over the arriving files until caught up, then return the output ------
+# Files of a table arrive next to each other as ``<table>*.parquet``.
+
+def stream_ingest_order_lines(spark, raw_dir, root: str | None = None,
+                              at: dt.datetime | None = None) -> DataFrame:
+    """Stream the order-line files of ``raw_dir`` into a processed folder."""
+    from kontor.session import shared_dir
+    from kontor.streaming import ingest as S
+    root = root or shared_dir(spark, "stream-lines")
+    q = S.ingest_order_lines_stream(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
+                                    f"{root}/order_lines", f"{root}/_checkpoint", at)
+    q.awaitTermination()
+    return S.read_ingested(spark, f"{root}/order_lines", S.LINE_COLUMNS)
+
+
+def stream_ingest_shipping(spark, raw_dir, root: str | None = None,
+                           at: dt.datetime | None = None) -> DataFrame:
+    """Stream the shipment files of ``raw_dir`` into a processed folder."""
+    from kontor.session import shared_dir
+    from kontor.streaming import ingest as S
+    root = root or shared_dir(spark, "stream-shipping")
+    q = S.ingest_shipping_stream(spark, f"{raw_dir.rstrip('/')}/shipping*.parquet",
+                                 f"{root}/shipping", f"{root}/_checkpoint", at)
+    q.awaitTermination()
+    return S.read_ingested(spark, f"{root}/shipping", S.SHIPPING_COLUMNS)
+
+
+def stream_yearly_country_sales(spark, raw_dir, root: str | None = None) -> DataFrame:
+    """Stream the order-line files of ``raw_dir`` into running yearly country totals."""
+    from kontor.session import shared_dir
+    from kontor.streaming import sales as S
+    root = root or shared_dir(spark, "stream-sales")
+    q = S.start_yearly_country_sales(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
+                                     tables(spark, raw_dir), f"{root}/totals",
+                                     f"{root}/_checkpoint")
+    q.awaitTermination()
+    return S.read_totals(spark, f"{root}/totals")

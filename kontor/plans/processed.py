@@ -125,9 +125,13 @@ def shipping_rows(raw: DataFrame) -> DataFrame:
 
     A line can ship in parts, so there is no key: only exact repeats merge.
     """
-    s = distinct_rows(raw)
+    return shipping_rows_from_distinct(distinct_rows(raw))
+
+
+def shipping_rows_from_distinct(s: DataFrame) -> DataFrame:
+    """Renamed, date-parsed shipment rows from already distinct raw rows."""
     return s.select(
-        *_renamed(raw, SHIPPING.renames),
+        *_renamed(s, SHIPPING.renames),
         day_first_date("ShipmentDate").alias("shipping_date"),
     ).withColumn("sh_fiscal_year", fiscal_year("shipping_date"))
 
