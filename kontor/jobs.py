@@ -18,8 +18,26 @@ from kontor.plans import growth, kpis, quality, shipments
 from kontor.plans.marts import SalesTables
 
 
+_OPENED: dict[tuple[int, str, str], SalesTables] = {}
+
+
 def tables(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> SalesTables:
-    return SalesTables(spark, raw_dir, fmt=fmt)
+    """The extracts in ``raw_dir``, opened once per session.
+
+    An extract folder is an immutable snapshot, so its file listings and
+    proven lookup sizes are reused by later jobs of the same session; call
+    :func:`forget` after files in a folder change.
+    """
+    key = (id(spark), raw_dir, fmt)
+    if key not in _OPENED:
+        _OPENED[key] = SalesTables(spark, raw_dir, fmt=fmt)
+    return _OPENED[key]
+
+
+def forget(raw_dir: str | None = None) -> None:
+    """Drop opened folders (all, or those of ``raw_dir``) so they are read afresh."""
+    for key in [k for k in _OPENED if raw_dir is None or k[1] == raw_dir]:
+        del _OPENED[key]
 
 
 # Marts (lazy; the build_* jobs in kontor.plans.layers store them) ---------------

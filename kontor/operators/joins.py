@@ -24,6 +24,19 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.select().limit(max_rows + 1).count() <= max_rows
 
 
+def row_counts_at_most(tables: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
+    """Whether each table has at most ``max_rows`` rows, from one counting job.
+
+    The tables are counted together without reading any column (Parquet
+    answers from its footers), so the proof costs one small job.
+    """
+    from functools import reduce
+    parts = [df.select(F.lit(name).alias("_t")) for name, df in tables.items()]
+    counts = {r["_t"]: r["n"] for r in reduce(DataFrame.unionAll, parts)
+              .groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in tables}
+
+
 def lookup_side(dim: DataFrame, *, bounded: bool) -> DataFrame:
     """``dim`` marked for broadcast when its size is proven bounded."""
     return F.broadcast(dim) if bounded else dim

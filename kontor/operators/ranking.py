@@ -21,9 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kontor.session import checkpoint_root
+
 
 DEFAULT_BUCKETS = 256
 
+#: Most rows a single window task may rank; larger partition groups are bucketed.
+MAX_WINDOW_ROWS = 2_000_000
+
 
 def _desc(col: str) -> Column:
     return F.col(col).desc()
@@ -46,18 +51,32 @@ def top_n_within(df: DataFrame, partition: Sequence[str], order_col: str, n: int
 
 def rank_within(df: DataFrame, partition: Sequence[str], order_col: str,
                 rank_name: str = "rnk", dense: bool = False,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS,
+                max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Descending rank of ``order_col`` within ``partition`` for every row.
 
     ``rank`` leaves gaps after ties (1 + rows with a larger value);
     ``dense`` does not (1 + distinct larger values).  Rows with a NULL
-    order value are left out.
+    order value are left out.  When every partition group is proven to
+    hold at most ``max_window_rows`` rows, a plain window ranks them (one
+    task per group is then bounded); otherwise values are bucketed.
     """
     part = list(partition) or ["_all"]
     v = order_col
     scored = df.where(F.col(v).isNotNull())
     if not partition:
         scored = scored.withColumn("_all", F.lit(0))
+    # The rows feed the cut points, the bucket offsets and the final join;
+    # a reliable checkpoint (in the shared checkpoint folder) computes them
+    # once and cuts the lineage, so a lost executor never recomputes the input.
+    checkpoint_root(df.sparkSession)
+    scored = scored.checkpoint(eager=True)
+    biggest = scored.groupBy(*part).count().agg(F.max("count")).collect()[0][0] or 0
+    if biggest <= max_window_rows:
+        w = Window.partitionBy(*part).orderBy(_desc(v))
+        rank_fn = F.dense_rank() if dense else F.rank()
+        out = scored.withColumn(rank_name, rank_fn.over(w).cast(T.IntegerType()))
+        return out.drop("_all") if not partition else out
 
     # One row per distinct value, with its multiplicity.
     values = scored.groupBy(*part, v).agg(F.count(F.lit(1)).alias("_n"))

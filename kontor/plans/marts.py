@@ -25,7 +25,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.operators.joins import MAX_BROADCAST_ROWS, lookup_side, row_count_at_most
+from kontor.operators.joins import (MAX_BROADCAST_ROWS, lookup_side, row_count_at_most,
+                                    row_counts_at_most)
 from kontor.plans import processed as P
 from kontor.sources.raw import read_raw
 
@@ -79,10 +80,17 @@ class SalesTables:
         """The processed table ``name``, with its load stamp."""
         return P.CLEANERS[name](self.raw(name), self.at)
 
+    #: Lookup tables whose size is proven together the first time one is needed.
+    LOOKUPS = ("customers", "product", "category", "division")
+
     def broadcastable(self, name: str) -> bool:
         """Whether raw table ``name`` has at most ``max_broadcast_rows`` rows."""
         if name not in self._bounded:
-            self._bounded[name] = row_count_at_most(self.raw(name), self.max_broadcast_rows)
+            if name in self.LOOKUPS:
+                todo = {n: self.raw(n) for n in self.LOOKUPS if n not in self._bounded}
+                self._bounded.update(row_counts_at_most(todo, self.max_broadcast_rows))
+            else:
+                self._bounded[name] = row_count_at_most(self.raw(name), self.max_broadcast_rows)
         return self._bounded[name]
 
     @cached_property

@@ -48,7 +48,9 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
     spec = RAW_TABLES[name]
     path = table_path(root, name, fmt)
     if fmt == "parquet":
-        return conform(spark.read.parquet(path), spec)
+        # The declared schema saves inferring it from file footers; Parquet
+        # columns still resolve by name, case-insensitively.
+        return conform(spark.read.schema(spec.schema).parquet(path), spec)
     return csv_struct_schema(spark, path, spec.schema)
 
 
