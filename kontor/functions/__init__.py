@@ -5,5 +5,6 @@ from kontor.functions.dates import (
     date_to_timestamp, ytd_bounds,
 )
 from kontor.functions.money import (
-    round_half_up, percent_change, fits_narrow, to_narrow, safe_ratio,
+    round_half_up, percent_change, fits_narrow, to_narrow, safe_ratio, abs_difference,
+    cast_column, money_arithmetic,
 )

@@ -62,3 +62,12 @@ def pair_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) ->
     callers use it only where that fan-out is the requested result.
     """
     return left.join(right, on=key, how="inner")
+
+
+def join_periods(previous: DataFrame, current: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Two period totals side by side; keys found in only one period drop out.
+
+    Where both periods come from one table, a single grouping with
+    conditional sums (see ``kontor.plans.growth``) avoids this join.
+    """
+    return previous.join(current, on=key, how="inner")

@@ -1,0 +1,50 @@
+"""Writers: Parquet folders and catalog tables that replace their target.
+
+Every writer overwrites, so running a job again leaves the same rows.
+Catalog tables are external (their folder is given), which keeps the data
+where the caller put it and lets a later session register it again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def parquet_overwrite(df: DataFrame, path: str) -> None:
+    """Replace the Parquet folder at ``path`` with ``df``."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def parquet_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace ``path`` with one sub-folder per value of ``by`` (NULL gets its own)."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+
+
+def save_table(df: DataFrame, name: str, path: str,
+               partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Replace catalog table ``name`` (stored at ``path``); returns the stored rows."""
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return spark.table(name)
+
+
+def create_table_as(spark: SparkSession, name: str, query: str, path: str) -> DataFrame:
+    """Materialise ``query`` (SQL text) as a Parquet table, replacing any earlier one.
+
+    Written through the DataFrame writer in overwrite mode, so running it
+    again over the same folder replaces the rows instead of failing.
+    """
+    return save_table(spark.sql(query), name, path)
+
+
+def rebuild_layer_table(spark: SparkSession, database: str, location: str, name: str,
+                        query: str, path: str) -> DataFrame:
+    """Ensure the layer's database, then drop and recreate one of its tables."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    return create_table_as(spark, f"{database}.{name}", query, path)

@@ -72,3 +72,31 @@ def test_register_raw_tables_counts_all_rows(spark, sf0001, scratch):
     assert out["order_lines"] == rows[0][0]
     assert spark.table(lay.name("raw", "product")).schema == \
         jobs.tables(spark, sf0001).raw("product").schema
+
+
+def test_publish_results_stores_each_result(spark, sf0001, scratch):
+    lay = L.Layers(spark, scratch + "/p", prefix="t6_")
+    t = SalesTables(spark, sf0001)
+    counts = {r.table_name: r.row_count for r in L.publish_results(t, lay).collect()}
+    assert set(counts) == set(L.PUBLISHED)
+    for name, build in L.PUBLISHED.items():
+        stored = lay.table("presentation", name)
+        direct = build(t)
+        assert counts[name] == direct.count()
+        assert stored.exceptAll(direct).count() == 0
+
+
+def test_sinks_round_trip(spark, sf0001, scratch):
+    from kontor.sources import sinks
+    lines = SalesTables(spark, sf0001).processed("order_lines")
+    sinks.parquet_overwrite(lines, scratch + "/lines")
+    sinks.parquet_overwrite(lines, scratch + "/lines")
+    back = spark.read.parquet(scratch + "/lines")
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+    spark.sql("CREATE DATABASE IF NOT EXISTS t7_presentation")
+    q = "SELECT 1 AS one"
+    first = sinks.rebuild_layer_table(spark, "t7_presentation", scratch + "/db", "one", q,
+                                      scratch + "/db/one")
+    again = sinks.rebuild_layer_table(spark, "t7_presentation", scratch + "/db", "one", q,
+                                      scratch + "/db/one")
+    assert first.count() == again.count() == 1
