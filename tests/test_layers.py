@@ -96,7 +96,7 @@ def test_sinks_round_trip(spark, sf0001, scratch):
     spark.sql("CREATE DATABASE IF NOT EXISTS t7_presentation")
     q = "SELECT 1 AS one"
     first = sinks.rebuild_layer_table(spark, "t7_presentation", scratch + "/db", "one", q,
-                                      scratch + "/db/one")
+                                      scratch + "/db/one").count()
     again = sinks.rebuild_layer_table(spark, "t7_presentation", scratch + "/db", "one", q,
                                       scratch + "/db/one")
-    assert first.count() == again.count() == 1
+    assert first == again.count() == 1
