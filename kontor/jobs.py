@@ -424,3 +424,8 @@ def stream_yearly_country_sales(spark, raw_dir, root: str | None = None) -> Data
                                      f"{root}/_checkpoint")
     q.awaitTermination()
     return S.read_totals(spark, f"{root}/totals")
+
+
+def shipment_lead_time(spark, raw_dir) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return shipments.shipment_lead_time(t.headers, t.shipments)

@@ -100,3 +100,44 @@ def order_line_pairs(line_customer: DataFrame, line_product: DataFrame) -> DataF
 ORDER_LINE_PAIRS_SQL = with_sales("""
 SELECT a.order_id, a.line_no, a.customer_id, b.line_no AS other_line_no, b.product_id AS other_product_id
 FROM o_lc a JOIN o_lp b ON a.order_id = b.order_id""")
+
+
+def shipment_lead_time(headers: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Days from order to first shipment, per carrier of that shipment and order month.
+
+    Each (order, line, product) takes its earliest dated shipment and that
+    shipment's carrier (the smallest carrier id on the day, for a tie).
+    Lines of dated orders only.  ``early_lines`` counts first shipments
+    dated before the order; the day statistics cover the others.
+    """
+    dated = shipments.where(F.col("shipping_date").isNotNull())
+    first = dated.groupBy("order_id", "line_no", "product_id").agg(
+        F.min(F.struct("shipping_date", "shipper_id")).alias("_f"))
+    first = first.select("order_id", F.col("_f.shipping_date").alias("first_date"),
+                         F.col("_f.shipper_id").alias("shipper_id"))
+    orders = headers.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    lead = first.join(orders, "order_id", "inner").withColumn(
+        "days", F.datediff("first_date", "order_date"))
+    on_time = F.col("days") >= 0
+    return lead.groupBy("shipper_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.when(on_time, 1)).alias("shipped_lines"),
+        F.count(F.when(~on_time, 1)).alias("early_lines"),
+        F.try_divide(F.sum(F.when(on_time, F.col("days"))).cast(T.DoubleType()),
+                     F.count(F.when(on_time, 1))).alias("avg_days"),
+        F.max(F.when(on_time, F.col("days"))).alias("max_days"))
+
+
+SHIPMENT_LEAD_TIME_SQL = with_sales("""
+s AS (SELECT DISTINCT OrderID AS order_id, LineNO AS line_no, ProductID AS product_id, ShipperID AS shipper_id,
+             CASE WHEN regexp_full_match(ShipmentDate, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(ShipmentDate, '%d/%m/%Y') AS DATE) END AS d
+      FROM shipping),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, line_no, product_id ORDER BY d, shipper_id NULLS FIRST) AS k
+      FROM s WHERE d IS NOT NULL),
+f AS (SELECT r.order_id, r.shipper_id, r.d AS first_date, h.order_date,
+             CAST(r.d - h.order_date AS INTEGER) AS days
+      FROM r JOIN o_hdr h ON r.order_id = h.order_id WHERE r.k = 1 AND h.order_date IS NOT NULL)
+SELECT shipper_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       count(*) FILTER (WHERE days >= 0) AS shipped_lines, count(*) FILTER (WHERE days < 0) AS early_lines,
+       CAST(sum(days) FILTER (WHERE days >= 0) AS DOUBLE) / NULLIF(count(*) FILTER (WHERE days >= 0), 0) AS avg_days,
+       max(days) FILTER (WHERE days >= 0) AS max_days
+FROM f GROUP BY 1, 2""")

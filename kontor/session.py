@@ -18,9 +18,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Broadcast only what a job has proven small (kontor.operators.joins); file
-    # sizes on disk are no bound on rows in memory.
+    # Broadcast only what a job has proven small (kontor.operators.joins) or what
+    # adaptive execution has measured small after a shuffle; file sizes on disk
+    # are no bound on rows in memory, so the planner's own estimate is not used.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",

@@ -80,6 +80,7 @@ CASES = {
     "unparsed_dates_rows": (lambda s, d: quality.unparsed_dates(jobs.tables(s, d)),
                             quality.UNPARSED_DATES_SQL),
     "profile_raw_tables": (jobs.profile_raw_tables, quality.PROFILE_RAW_TABLES_SQL),
+    "shipment_lead_time": (jobs.shipment_lead_time, shipments.SHIPMENT_LEAD_TIME_SQL),
 }
 
 #: Results whose row order is part of the answer (a limit follows the sort).
