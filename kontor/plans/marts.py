@@ -174,7 +174,7 @@ def build_on_order(sales_wide: DataFrame, at: dt.datetime | None = None) -> Data
             .withColumn("created_at", P.timestamp_literal(at)))
 
 
-# DuckDB reference text for the same tables, used by the tests ----------------
+# DuckDB statements of the same tables, used by the tests ---------------------
 
 DAY_FIRST_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
                  "THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END")

@@ -153,7 +153,7 @@ CLEANERS = {
 }
 
 
-# DuckDB reference text for the processed tables (load time 2013-01-15 UTC) ----------
+# DuckDB statements of the processed tables (load time 2013-01-15 UTC) -------------
 
 _AT_SQL = "TIMESTAMP '2013-01-15 00:00:00'"
 _DATE_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
