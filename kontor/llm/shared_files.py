@@ -7,10 +7,12 @@ never see half of one.
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 from pyarrow import fs
 
 
@@ -37,3 +39,23 @@ def opened(path: str) -> Iterator:
     store, where = _opened(path)
     with store.open_input_file(where) as source:
         yield source
+
+
+def write_arrays(folder: str, name: str, **arrays: np.ndarray) -> None:
+    """Write arrays that :func:`mapped` opens by the same folder, name and key."""
+    for key, values in arrays.items():
+        with written_whole(folder, f"{name}.{key}.npy") as out:
+            buffer = io.BytesIO()
+            np.lib.format.write_array_header_1_0(buffer, np.lib.format.header_data_from_array_1_0(values))
+            out.write(buffer.getvalue())
+            out.write(np.ascontiguousarray(values))
+
+
+def mapped(folder: str, name: str, key: str) -> np.ndarray:
+    """An array of :func:`write_arrays`: mapped from a file system, read whole from other stores."""
+    store, root = _opened(folder)
+    path = f"{root}/{name}.{key}.npy"
+    if isinstance(store, fs.LocalFileSystem):
+        return np.load(path, mmap_mode="r")
+    with store.open_input_file(path) as source:
+        return np.load(io.BytesIO(source.read()))
