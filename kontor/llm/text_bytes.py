@@ -68,11 +68,11 @@ def segment_hashes(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return mix(np.add.reduceat(value, edges) ^ lengths.astype(np.uint64))
 
 
-def word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the blank-separated words of each row, A-Z in lower case.
+def word_spans(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The blank-separated words of each row of a non-empty text.
 
-    Gives all words' hashes in order and the number of words of each row.  A row's end always
-    ends a word.
+    Gives the text with A-Z in lower case, starts and lengths of all words, and the number of
+    words of each row.  A row's end always ends a word.
     """
     solid = ~_BLANK[text]
     starts = solid.copy()
@@ -83,6 +83,10 @@ def word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[:-1] &= ~solid[1:]
     ends[inner[1:] - 1] = solid[inner[1:] - 1]
     first = np.flatnonzero(starts)
-    lengths = np.flatnonzero(ends) + 1 - first
-    counts = np.diff(np.searchsorted(first, offsets))
-    return segment_hashes(_LOWER[text], first, lengths), counts
+    return _LOWER[text], first, np.flatnonzero(ends) + 1 - first, np.diff(np.searchsorted(first, offsets))
+
+
+def word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of :func:`word_spans` in order, and the number of each row."""
+    text, starts, lengths, counts = word_spans(text, offsets)
+    return segment_hashes(text, starts, lengths), counts
