@@ -3,7 +3,8 @@
 Documents are cut only where they exceed a whole sequence.  The remaining pieces are placed
 best-fit: each goes into the open sequence that it fills most tightly.  A task keeps a fixed
 number of sequences open, in a bitset keyed by free space, and when it needs one more, the
-fullest closes.  Memory therefore does not grow with the corpus, and a placed piece is final.
+fullest closes.  Memory therefore does not grow with the corpus.  Pieces come in batches, and the
+longest of a batch are placed first.
 """
 
 from __future__ import annotations
@@ -118,10 +119,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OP
         first = TaskContext.get().partitionId() << _TASK_SHIFT
         bins = OpenSequences(capacity, most_open)
         for batch in batches:
-            placed = [bins.place(n) for n in batch.column("length").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([first + s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
-                schema.names)
+            lengths = batch.column("length").to_numpy()
+            order = np.argsort(-lengths, kind="stable")  # the small ones of a batch fill the gaps
+            places = np.empty((len(lengths), 2), np.int64)
+            places[order] = [bins.place(n) for n in lengths[order].tolist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places[:, 0] + first), pa.array(places[:, 1])], schema.names)
 
     dealt = pieces.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(F.xxhash64(*keys), *keys)
     return dealt.mapInArrow(place, schema)
