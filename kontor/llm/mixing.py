@@ -131,4 +131,4 @@ def documents_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     taken = F.aggregate("passes", F.lit(0).cast("long"), lambda total, p: total + p["words"])
     first = F.try_element_at("passes", F.lit(1))["time"]
     return plan.select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"),
-                       first.alias("first_time")).orderBy(F.asc_nulls_last("first_time"))
+                       first.alias("first_time")).orderBy(F.asc_nulls_last("first_time"), F.xxhash64("doc_id"))
