@@ -32,11 +32,12 @@ def _stored(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _numbered(parts: DataFrame, keys: list[str], level: int, folder: str) -> DataFrame:
-    """Number the different values of ``keys`` in their order; returns parts with ``name``.
+    """Sort the different values of ``keys``, by hash first, and number them; returns parts with ``name``.
 
     The numbers are stored once, so every later read sees the same ones.
     """
-    names = parts.select(*keys).distinct().orderBy(*keys).withColumn("name", F.monotonically_increasing_id() + level * _LEVEL)
+    place = F.xxhash64(*keys)
+    names = parts.select(*keys).distinct().repartitionByRange(place).sortWithinPartitions(place, *keys).withColumn("name", F.monotonically_increasing_id() + level * _LEVEL)
     names = _stored(names, f"{folder}/names-{level}")
     same = reduce(Column.__and__, (parts[k].eqNullSafe(names[k]) for k in keys))
     return parts.join(names, same).select("row", "place", "name")
