@@ -239,7 +239,11 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, group_texts:
     nodes = texts.select(F.col("node").alias("doc_id"), "name", "name2")
     keys = named.join(nodes, ["doc_id", "name", "name2"], "left_semi").dropDuplicates(["doc_id", "name"]).select("doc_id", F.explode("parts").alias("part"))
     first = keys.groupBy("part").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("part", "first")
-    families = connected_components(keys.join(first, "part").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    # a text meets one first text per part at most; tying these to the smallest of them, and the
+    # text to that one alone, leaves few different edges even in a large family
+    met = keys.join(first, "part").groupBy("doc_id").agg(F.collect_set("first").alias("met"))
+    edges = met.select(F.explode(F.array_union("met", F.array("doc_id"))).alias("a"), F.array_min("met").alias("b"))
+    families = connected_components(edges)
     links = _family_links(docs, families, nodes, words, percent, group_texts)
     links.write.parquet(f"{folder}/links")
     found = connected_components(spark.read.parquet(f"{folder}/links"))
