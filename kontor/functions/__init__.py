@@ -1,10 +1 @@
-"""Column expressions: date parsing and calendar helpers, money arithmetic."""
-
-from kontor.functions.dates import (
-    day_first_date, fiscal_year, month_start, year_start, combine_date_time,
-    date_to_timestamp, ytd_bounds,
-)
-from kontor.functions.money import (
-    round_half_up, percent_change, fits_narrow, to_narrow, safe_ratio, abs_difference,
-    cast_column, money_arithmetic,
-)
+"""Column expressions for dates and money."""

@@ -45,18 +45,6 @@ def year_start(date: str | Column) -> Column:
     return F.trunc(_col(date), "year")
 
 
-def date_to_timestamp(date: str | Column) -> Column:
-    """Midnight at the start of a date, in the session time zone."""
-    return F.to_timestamp(_col(date))
-
-
-def combine_date_time(date_text: str | Column, time_text: str | Column,
-                      fmt: str = "dd/MM/yyyy HH:mm") -> Column:
-    """One timestamp from separate date and time text; NULL if either is bad."""
-    return F.try_to_timestamp(F.concat(_col(date_text), F.lit(" "), _col(time_text)),
-                              F.lit(fmt))
-
-
 def ytd_bounds(as_of: dt.date) -> tuple[dt.date, dt.date, dt.date, dt.date]:
     """Current and previous year-to-date spans for ``as_of``.
 

@@ -18,26 +18,9 @@ from kontor.plans import growth, kpis, quality, shipments
 from kontor.plans.marts import SalesTables
 
 
-_OPENED: dict[tuple[int, str, str], SalesTables] = {}
-
-
 def tables(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> SalesTables:
-    """The extracts in ``raw_dir``, opened once per session.
-
-    An extract folder is an immutable snapshot, so its file listings and
-    proven lookup sizes are reused by later jobs of the same session; call
-    :func:`forget` after files in a folder change.
-    """
-    key = (id(spark), raw_dir, fmt)
-    if key not in _OPENED:
-        _OPENED[key] = SalesTables(spark, raw_dir, fmt=fmt)
-    return _OPENED[key]
-
-
-def forget(raw_dir: str | None = None) -> None:
-    """Drop opened folders (all, or those of ``raw_dir``) so they are read afresh."""
-    for key in [k for k in _OPENED if raw_dir is None or k[1] == raw_dir]:
-        del _OPENED[key]
+    """The extracts in ``raw_dir`` as they are now."""
+    return SalesTables(spark, raw_dir, fmt=fmt)
 
 
 # Marts (lazy; the build_* jobs in kontor.plans.layers store them) ---------------
@@ -388,14 +371,15 @@ def approx_distinct_orders_by_product(spark, raw_dir) -> DataFrame:
 
 
 # Streams: run over the arriving files until caught up, then return the output ------
-# Files of a table arrive next to each other as ``<table>*.parquet``.
+# Files of a table arrive next to each other as ``<table>*.parquet``.  Without a ``root`` each
+# folder of extracts has one of its own, so a later call goes on where the last one stopped.
 
 def stream_ingest_order_lines(spark, raw_dir, root: str | None = None,
                               at: dt.datetime | None = None) -> DataFrame:
     """Stream the order-line files of ``raw_dir`` into a processed folder."""
-    from kontor.session import shared_dir
+    from kontor.session import lasting_dir
     from kontor.streaming import ingest as S
-    root = root or shared_dir(spark, "stream-lines")
+    root = root or lasting_dir(spark, "stream-lines", raw_dir)
     q = S.ingest_order_lines_stream(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
                                     f"{root}/order_lines", f"{root}/_checkpoint", at)
     q.awaitTermination()
@@ -405,9 +389,9 @@ def stream_ingest_order_lines(spark, raw_dir, root: str | None = None,
 def stream_ingest_shipping(spark, raw_dir, root: str | None = None,
                            at: dt.datetime | None = None) -> DataFrame:
     """Stream the shipment files of ``raw_dir`` into a processed folder."""
-    from kontor.session import shared_dir
+    from kontor.session import lasting_dir
     from kontor.streaming import ingest as S
-    root = root or shared_dir(spark, "stream-shipping")
+    root = root or lasting_dir(spark, "stream-shipping", raw_dir)
     q = S.ingest_shipping_stream(spark, f"{raw_dir.rstrip('/')}/shipping*.parquet",
                                  f"{root}/shipping", f"{root}/_checkpoint", at)
     q.awaitTermination()
@@ -416,9 +400,9 @@ def stream_ingest_shipping(spark, raw_dir, root: str | None = None,
 
 def stream_yearly_country_sales(spark, raw_dir, root: str | None = None) -> DataFrame:
     """Stream the order-line files of ``raw_dir`` into running yearly country totals."""
-    from kontor.session import shared_dir
+    from kontor.session import lasting_dir
     from kontor.streaming import sales as S
-    root = root or shared_dir(spark, "stream-sales")
+    root = root or lasting_dir(spark, "stream-sales", raw_dir)
     q = S.start_yearly_country_sales(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
                                      tables(spark, raw_dir), f"{root}/totals",
                                      f"{root}/_checkpoint")

@@ -1 +1 @@
-"""Reusable DataFrame operators: de-duplication, joins, ranking, basics."""
+"""Reusable DataFrame operators: de-duplication, joins and ranking."""

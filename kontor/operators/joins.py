@@ -1,58 +1,10 @@
-"""Joins that stay fast when one side is small and safe when it is not.
-
-A lookup side is broadcast only after its row count is proven to be under
-a limit: the proof is a ``limit(n + 1).count()`` on the (undeduplicated)
-input, which stops as soon as the limit is passed and, on Parquet, reads
-no column data.  Beyond the limit the join is left to a shuffle, where
-adaptive execution splits partitions of hot keys (one customer or product
-can carry a large share of all lines).
-"""
+"""Joins whose fan-out is the requested result."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-#: Default bound on the rows of a broadcast side.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.select().limit(max_rows + 1).count() <= max_rows
-
-
-def row_counts_at_most(tables: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
-    """Whether each table has at most ``max_rows`` rows, from one counting job.
-
-    The tables are counted together without reading any column (Parquet
-    answers from its footers), so the proof costs one small job.
-    """
-    from functools import reduce
-    parts = [df.select(F.lit(name).alias("_t")) for name, df in tables.items()]
-    counts = {r["_t"]: r["n"] for r in reduce(DataFrame.unionAll, parts)
-              .groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in tables}
-
-
-def lookup_side(dim: DataFrame, *, bounded: bool) -> DataFrame:
-    """``dim`` marked for broadcast when its size is proven bounded."""
-    return F.broadcast(dim) if bounded else dim
-
-
-def join_lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-                how: str = "inner", *, size_probe: DataFrame | None = None,
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join ``fact`` to a lookup table, broadcasting it when proven small.
-
-    ``size_probe`` is a cheap upper bound of ``dim``'s rows, such as the raw
-    table it was de-duplicated from; by default ``dim`` itself is counted.
-    """
-    probe = dim if size_probe is None else size_probe
-    bounded = row_count_at_most(probe, max_rows)
-    return fact.join(lookup_side(dim, bounded=bounded), on=on, how=how)
 
 
 def pair_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -63,11 +15,3 @@ def pair_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) ->
     """
     return left.join(right, on=key, how="inner")
 
-
-def join_periods(previous: DataFrame, current: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Two period totals side by side; keys found in only one period drop out.
-
-    Where both periods come from one table, a single grouping with
-    conditional sums (see ``kontor.plans.growth``) avoids this join.
-    """
-    return previous.join(current, on=key, how="inner")

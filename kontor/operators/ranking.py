@@ -5,12 +5,11 @@ per-partition group limit before and after the shuffle, so each group
 sends at most about n rows per map task across the network.
 
 ``rank_within`` ranks every row.  A plain window partitioned by year would
-put a whole year's groups in one task, so instead the order values of each
-partition are cut into quantile buckets: a row's rank is the number of
-rows in higher buckets (from a small per-bucket table) plus its rank
-inside its own bucket, and each bucket is windowed by a different task.
-Ties are collapsed to one row per distinct value first, so a value shared
-by many rows never piles up in one window partition.
+put a whole year's groups in one task, so instead the values are sorted into
+ranges over all tasks: a row's rank is the number of rows in higher ranges of
+its year (from a small table) plus its rank inside its own range.  Ranges
+grow in number with the data.  Ties are collapsed to one row per distinct
+value first, so a value shared by many rows never piles up in one task.
 """
 
 from __future__ import annotations
@@ -24,12 +23,6 @@ from pyspark.sql import types as T
 from kontor.session import checkpoint_root
 
 
-DEFAULT_BUCKETS = 256
-
-#: Most rows a single window task may rank; larger partition groups are bucketed.
-MAX_WINDOW_ROWS = 2_000_000
-
-
 def _desc(col: str) -> Column:
     return F.col(col).desc()
 
@@ -50,16 +43,12 @@ def top_n_within(df: DataFrame, partition: Sequence[str], order_col: str, n: int
 
 
 def rank_within(df: DataFrame, partition: Sequence[str], order_col: str,
-                rank_name: str = "rnk", dense: bool = False,
-                buckets: int = DEFAULT_BUCKETS,
-                max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+                rank_name: str = "rnk", dense: bool = False) -> DataFrame:
     """Descending rank of ``order_col`` within ``partition`` for every row.
 
     ``rank`` leaves gaps after ties (1 + rows with a larger value);
     ``dense`` does not (1 + distinct larger values).  Rows with a NULL
-    order value are left out.  When every partition group is proven to
-    hold at most ``max_window_rows`` rows, a plain window ranks them (one
-    task per group is then bounded); otherwise values are bucketed.
+    order value are left out.
     """
     part = list(partition) or ["_all"]
     v = order_col
@@ -71,27 +60,14 @@ def rank_within(df: DataFrame, partition: Sequence[str], order_col: str,
     # once and cuts the lineage, so a lost executor never recomputes the input.
     checkpoint_root(df.sparkSession)
     scored = scored.checkpoint(eager=True)
-    biggest = scored.groupBy(*part).count().agg(F.max("count")).collect()[0][0] or 0
-    if biggest <= max_window_rows:
-        w = Window.partitionBy(*part).orderBy(_desc(v))
-        rank_fn = F.dense_rank() if dense else F.rank()
-        out = scored.withColumn(rank_name, rank_fn.over(w).cast(T.IntegerType()))
-        return out.drop("_all") if not partition else out
-
-    # One row per distinct value, with its multiplicity.
-    values = scored.groupBy(*part, v).agg(F.count(F.lit(1)).alias("_n"))
-
-    # Quantile cut points per partition; bucket 0 holds the largest values.
-    # The cut table has one small row per partition group; the join is left
-    # to adaptive execution, which broadcasts it from its measured size.
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = values.groupBy(*part).agg(
-        F.percentile_approx(F.col(v), fractions, 4 * buckets).alias("_cuts"))
-    values = (values.join(cuts, on=part, how="inner")
-              .withColumn("_b", F.size(F.filter(F.col("_cuts"), lambda c: c > F.col(v))))
-              .drop("_cuts"))
-
-    # Rows and distinct values in strictly higher buckets of the same partition.
+
+    # One row per distinct value, with its multiplicity, sorted into tasks by partition and
+    # value.  A range keeps its number in the checkpoint, and lower numbers hold larger values.
+    values = (scored.groupBy(*part, v).agg(F.count(F.lit(1)).alias("_n"))
+              .repartitionByRange(*part, _desc(v)).withColumn("_b", F.spark_partition_id())
+              .checkpoint(eager=True))
+
+    # Rows and distinct values in strictly higher ranges of the same partition.
     per_bucket = values.groupBy(*part, "_b").agg(
         F.sum("_n").alias("_bn"), F.count(F.lit(1)).alias("_bd"))
     above = Window.partitionBy(*part).orderBy("_b").rowsBetween(
@@ -102,7 +78,7 @@ def rank_within(df: DataFrame, partition: Sequence[str], order_col: str,
         F.coalesce(F.sum("_bd").over(above), F.lit(0)).alias("_doff"))
     values = values.join(offsets, on=[*part, "_b"], how="inner")
 
-    # Inside a bucket each row is one distinct value.
+    # Inside a range each row is one distinct value.
     in_bucket = Window.partitionBy(*part, "_b").orderBy(_desc(v))
     before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     if dense:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.functions.dates import month_start, ytd_bounds
-from kontor.functions.money import percent_change
+from kontor.functions.money import percent_change, ratio_half_up
 from kontor.operators.ranking import rank_within, top_k
 from kontor.plans.kpis import line_cost, line_sales
 from kontor.plans.marts import with_sales
@@ -127,6 +127,10 @@ SELECT *, CAST(abs_change AS DOUBLE) / NULLIF(CAST(current_total AS DOUBLE), 0)
 FROM d ORDER BY change_pct ASC NULLS LAST, customer_id LIMIT 20""")
 
 
+#: Widths whose product keeps all eight decimals.
+_FACTOR, _POINTS = T.DecimalType(27, 8), T.DecimalType(10, 0)
+
+
 def customer_crossed_totals(line_customer: DataFrame, previous: int = 2010,
                             current: int = 2011) -> DataFrame:
     """Each year's price-point total times the other year's point count, and their gap.
@@ -137,8 +141,8 @@ def customer_crossed_totals(line_customer: DataFrame, previous: int = 2010,
     without forming the pairs.
     """
     both = _two_year_points(line_customer, previous, current)
-    prev_total = F.round(F.col("raw_prev") * F.col("points_cur"), 2).cast(SUM2_TYPE)
-    cur_total = F.round(F.col("raw_cur") * F.col("points_prev"), 2).cast(SUM2_TYPE)
+    prev_total = F.round(F.col("raw_prev").cast(_FACTOR) * F.col("points_cur").cast(_POINTS), 2).cast(SUM2_TYPE)
+    cur_total = F.round(F.col("raw_cur").cast(_FACTOR) * F.col("points_prev").cast(_POINTS), 2).cast(SUM2_TYPE)
     out = both.select("customer_id", prev_total.alias("previous_total"),
                       cur_total.alias("current_total"))
     out = out.withColumn("difference", F.abs(F.col("current_total") - F.col("previous_total"))
@@ -189,9 +193,7 @@ def cohort_cumulative_growth(sales_wide: DataFrame) -> DataFrame:
                       F.col("previous_month_running")).otherwise(F.col("running_total"))
     out = out.select("customer_id", "first_month", "lifetime", "running_total",
                      previous.alias("previous_running"))
-    growth = F.round(F.try_divide((F.col("running_total") - F.col("previous_running")) * 100,
-                                  F.col("previous_running")), 2).cast(T.DoubleType())
-    return out.withColumn("growth_pct", growth)
+    return out.withColumn("growth_pct", percent_change("running_total", "previous_running"))
 
 
 COHORT_CUMULATIVE_GROWTH_SQL = with_sales("""
@@ -529,8 +531,8 @@ def overall_average_sale(line_customer: DataFrame) -> DataFrame:
                              F.count(F.lit(1)).alias("customers"))
     return total.select(
         "sales", "orders", "customers",
-        F.round(F.try_divide(F.col("sales"), F.col("orders")), 2).cast(SUM2_TYPE).alias("per_order"),
-        F.round(F.try_divide(F.col("sales"), F.col("customers")), 2).cast(SUM2_TYPE)
+        ratio_half_up("sales", "orders").cast(SUM2_TYPE).alias("per_order"),
+        ratio_half_up("sales", "customers").cast(SUM2_TYPE)
         .alias("per_customer"))
 
 

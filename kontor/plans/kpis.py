@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kontor.functions.money import ratio_half_up
 from kontor.operators.ranking import rank_within, top_k, top_n_within
 from kontor.plans.marts import with_sales
 from kontor.schemas import SUM2_TYPE, SUM8_TYPE
@@ -301,7 +302,7 @@ def avg_sale_per_transaction(line_customer: DataFrame) -> DataFrame:
         F.sum("order_sales").cast(SUM8_TYPE).alias("sales_sum"),
         F.count(F.lit(1)).alias("orders"))
     out = out.select("customer_id", "company_name", "orders",
-                     F.round(F.try_divide(F.col("sales_sum"), F.col("orders")), 2)
+                     ratio_half_up("sales_sum", "orders")
                      .cast(SUM2_TYPE).alias("avg_sale"))
     return out.orderBy(F.col("avg_sale").desc_nulls_last(), "customer_id")
 

@@ -28,9 +28,6 @@ from kontor.session import shared_dir
 
 LAYERS = ("raw", "processed", "presentation")
 
-#: Buckets of the processed order tables; both must use the same number.
-ORDER_BUCKETS = 64
-
 #: Column order of each processed table.
 PROCESSED_COLUMNS = {
     "category": ["category_id", "category_name", "description", "ingestion_date"],
@@ -50,8 +47,6 @@ PROCESSED_COLUMNS = {
                  "employee_id", "shipping_date", "sh_fiscal_year", "ingestion_date"],
 }
 PARTITIONS = {"order_headers": ["fiscal_year"], "shipping": ["sh_fiscal_year"]}
-BUCKETS = {"order_lines": ("order_id", ORDER_BUCKETS),
-           "order_headers": ("order_id", ORDER_BUCKETS)}
 
 
 class Layers:
@@ -78,8 +73,7 @@ class Layers:
                            f"LOCATION '{self.root}/{layer}'")
 
     def save(self, df: DataFrame, layer: str, table: str,
-             partition_by: Sequence[str] | None = None,
-             bucket_by: tuple[str, int] | None = None) -> DataFrame:
+             partition_by: Sequence[str] | None = None) -> DataFrame:
         """Replace table ``layer.table`` with ``df`` and return what was stored.
 
         The table is external (its folder is under the root); it is dropped
@@ -93,13 +87,6 @@ class Layers:
         writer = df.write.mode("overwrite").format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if bucket_by:
-            # One task per bucket, so each bucket is one file per partition.
-            col, n = bucket_by
-            writer = (df.repartition(n, col).write.mode("overwrite").format("parquet")
-                      .option("path", path).bucketBy(n, col).sortBy(col))
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(full)
         return self.spark.table(full).select(*df.columns)
 
@@ -145,8 +132,7 @@ def ingest(spark: SparkSession, raw_dir: str, table: str, layers: Layers,
     """Clean one raw extract and replace its processed table; returns the stored rows."""
     tables = SalesTables(spark, raw_dir, fmt=fmt, at=at)
     df = tables.processed(table).select(*PROCESSED_COLUMNS[table])
-    return layers.save(df, "processed", table, partition_by=PARTITIONS.get(table),
-                       bucket_by=BUCKETS.get(table)).select(*PROCESSED_COLUMNS[table])
+    return layers.save(df, "processed", table, partition_by=PARTITIONS.get(table)).select(*PROCESSED_COLUMNS[table])
 
 
 def ingest_all(spark: SparkSession, raw_dir: str, layers: Layers,
@@ -158,7 +144,7 @@ class ProcessedTables(SalesTables):
     """Marts built from stored processed tables instead of raw extracts.
 
     The processed tables are already de-duplicated and typed, so the mart
-    joins read them directly; order lines are bucketed by order id.
+    joins read them directly.
     """
 
     def __init__(self, spark: SparkSession, layers: Layers, at: dt.datetime | None = None):
@@ -168,12 +154,6 @@ class ProcessedTables(SalesTables):
     def processed(self, name: str) -> DataFrame:
         return self.layers.table("processed", name)
 
-    def broadcastable(self, name: str) -> bool:
-        if name not in self._bounded:
-            from kontor.operators.joins import row_count_at_most
-            self._bounded[name] = row_count_at_most(self.processed(name), self.max_broadcast_rows)
-        return self._bounded[name]
-
     @property
     def lines(self) -> DataFrame:
         return self.processed("order_lines").drop("discount", "ingestion_date")
@@ -198,11 +178,11 @@ class ProcessedTables(SalesTables):
 
     @property
     def categories(self) -> DataFrame:
-        return self.lookup("category", self.processed("category").drop("ingestion_date"))
+        return self.processed("category").drop("ingestion_date")
 
     @property
     def divisions(self) -> DataFrame:
-        return self.lookup("division", self.processed("division").drop("ingestion_date"))
+        return self.processed("division").drop("ingestion_date")
 
 
 # Presentation layer --------------------------------------------------------------

@@ -10,10 +10,10 @@ processed tables and the four marts as lazy DataFrames:
 
 Join plan.  Lines and headers are de-duplicated on an exchange hashed by
 order id, so their join needs no further shuffle.  Customers and products
-are lookups: each is broadcast only when its raw row count is proven below
-a limit; otherwise the join shuffles and adaptive execution splits the
-partitions of hot keys (one customer places a large share of orders, one
-product sits on a large share of lines).  Headers meet customers before
+are made distinct as whole rows, so their joins deal both sides anew and
+adaptive execution can split the partitions of hot keys (one customer places
+a large share of orders, one product sits on a large share of lines) or
+broadcast a side that it has measured to be small.  Headers meet customers before
 lines, because headers are several times smaller than lines.
 """
 
@@ -25,8 +25,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.operators.joins import (MAX_BROADCAST_ROWS, lookup_side, row_count_at_most,
-                                    row_counts_at_most)
 from kontor.plans import processed as P
 from kontor.sources.raw import read_raw
 
@@ -55,19 +53,16 @@ class SalesTables:
     """Processed tables and marts of one folder of raw extracts, built lazily.
 
     ``fmt`` is ``"parquet"`` or ``"csv"``.  ``at`` is the load stamp of the
-    processed tables.  ``max_broadcast_rows`` bounds lookup broadcasts.
+    processed tables.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, fmt: str = "parquet",
-                 at: dt.datetime | None = None,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+                 at: dt.datetime | None = None):
         self.spark = spark
         self.raw_root = raw_root
         self.fmt = fmt
         self.at = at or P.DEFAULT_AT
-        self.max_broadcast_rows = max_broadcast_rows
         self._raw: dict[str, DataFrame] = {}
-        self._bounded: dict[str, bool] = {}
 
     # Raw and processed -----------------------------------------------------
 
@@ -80,19 +75,6 @@ class SalesTables:
         """The processed table ``name``, with its load stamp."""
         return P.CLEANERS[name](self.raw(name), self.at)
 
-    #: Lookup tables whose size is proven together the first time one is needed.
-    LOOKUPS = ("customers", "product", "category", "division")
-
-    def broadcastable(self, name: str) -> bool:
-        """Whether raw table ``name`` has at most ``max_broadcast_rows`` rows."""
-        if name not in self._bounded:
-            if name in self.LOOKUPS:
-                todo = {n: self.raw(n) for n in self.LOOKUPS if n not in self._bounded}
-                self._bounded.update(row_counts_at_most(todo, self.max_broadcast_rows))
-            else:
-                self._bounded[name] = row_count_at_most(self.raw(name), self.max_broadcast_rows)
-        return self._bounded[name]
-
     @cached_property
     def lines(self) -> DataFrame:
         """Distinct lines (without discount), clustered by order id."""
@@ -119,17 +101,13 @@ class SalesTables:
     def shipments(self) -> DataFrame:
         return P.shipping_rows(self.raw("shipping"))
 
-    def lookup(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` (derived from raw table ``name``) marked for broadcast if proven small."""
-        return lookup_side(df, bounded=self.broadcastable(name))
-
     @property
     def categories(self) -> DataFrame:
-        return self.lookup("category", P.clean_category(self.raw("category")).drop("ingestion_date"))
+        return P.clean_category(self.raw("category")).drop("ingestion_date")
 
     @property
     def divisions(self) -> DataFrame:
-        return self.lookup("division", P.clean_division(self.raw("division")).drop("ingestion_date"))
+        return P.clean_division(self.raw("division")).drop("ingestion_date")
 
     # Marts ------------------------------------------------------------------
 
@@ -138,7 +116,7 @@ class SalesTables:
         """Orders that reach a known customer, with the customer's columns."""
         cust = self.customers.select("customer_id", "company_name", "country", "division_id")
         return self.headers.select("order_id", "order_date", "fiscal_year", "customer_id") \
-            .join(self.lookup("customers", cust), "customer_id", "inner")
+            .join(cust, "customer_id", "inner")
 
     @property
     def line_customer(self) -> DataFrame:
@@ -146,7 +124,7 @@ class SalesTables:
         return lc.select(*LINE_CUSTOMER_COLUMNS)
 
     def _product_side(self) -> DataFrame:
-        return self.lookup("product", self.products.select(*PRODUCT_MART_COLUMNS))
+        return self.products.select(*PRODUCT_MART_COLUMNS)
 
     @property
     def line_product(self) -> DataFrame:

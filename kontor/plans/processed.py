@@ -28,7 +28,7 @@ def timestamp_literal(at: dt.datetime | None) -> Column:
     at = at or DEFAULT_AT
     if at.tzinfo is not None:
         at = at.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(at.strftime("%Y-%m-%dT%H:%M:%S") + "Z").cast(T.TimestampType())
+    return F.lit(at.isoformat() + "Z").cast(T.TimestampType())
 
 
 def _renamed(df: DataFrame, mapping: dict[str, str]) -> list[Column]:
@@ -58,7 +58,7 @@ def clean_shipper(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
 def customer_rows(raw: DataFrame) -> DataFrame:
     """Customers once each, six of eleven columns, text exactly as given."""
     kept = raw.select(*[c for c in CUSTOMERS.keep if c in raw.columns])
-    return distinct_by_key(kept, CUSTOMERS.key).select(*_renamed(kept, CUSTOMERS.renames))
+    return kept.distinct().select(*_renamed(kept, CUSTOMERS.renames))
 
 
 def clean_customers(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:

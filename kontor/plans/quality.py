@@ -91,18 +91,16 @@ FROM s WHERE (CASE WHEN regexp_full_match(ShipmentDate, '[0-9]{2}/[0-9]{2}/[0-9]
 def orphan_order_lines(tables: SalesTables) -> DataFrame:
     """Lines that cannot reach the sales mart, with the first missing link.
 
-    Lines and orders share the order-id exchange; customer and product ids
-    are lookups, broadcast when their tables are proven small.
+    Customers are looked up per order, before the orders meet their lines.
     """
     lines = tables.lines.select("order_id", "line_no", "product_id")
     orders = tables.headers.select("order_id", F.col("customer_id").alias("_cust"),
                                    F.lit(True).alias("_has_order"))
-    cust = tables.lookup("customers", tables.customers.select(
-        F.col("customer_id").alias("_cust"), F.lit(True).alias("_has_customer")))
-    prod = tables.lookup("product", tables.products.select(
-        "product_id", F.lit(True).alias("_has_product")))
-    joined = (lines.join(orders, "order_id", "left")
-              .join(cust, "_cust", "left")
+    cust = tables.customers.select(
+        F.col("customer_id").alias("_cust"), F.lit(True).alias("_has_customer"))
+    prod = tables.products.select(
+        "product_id", F.lit(True).alias("_has_product"))
+    joined = (lines.join(orders.join(cust, "_cust", "left"), "order_id", "left")
               .join(prod, "product_id", "left"))
     reason = (F.when(F.col("_has_order").isNull(), "no_order")
               .when(F.col("_has_customer").isNull(), "no_customer")
@@ -170,11 +168,11 @@ def mart_row_counts(tables: SalesTables) -> DataFrame:
     """Row counts of the distinct lines and of each mart, from one pass over the lines."""
     lines = tables.lines.select("order_id", "product_id")
     orders = tables.headers.select("order_id", F.col("customer_id").alias("_cust"))
-    cust = tables.lookup("customers", tables.customers.select(
-        F.col("customer_id").alias("_cust"), F.lit(True).alias("_c")))
-    prod = tables.lookup("product", tables.products.select(
-        "product_id", F.lit(True).alias("_p"), (F.col("ordered_amount") > 0).alias("_oo")))
-    flags = (lines.join(orders, "order_id", "left").join(cust, "_cust", "left")
+    cust = tables.customers.select(
+        F.col("customer_id").alias("_cust"), F.lit(True).alias("_c"))
+    prod = tables.products.select(
+        "product_id", F.lit(True).alias("_p"), (F.col("ordered_amount") > 0).alias("_oo"))
+    flags = (lines.join(orders.join(cust, "_cust", "left"), "order_id", "left")
              .join(prod, "product_id", "left"))
     c, p = F.col("_c").isNotNull(), F.col("_p").isNotNull()
     counts = flags.agg(

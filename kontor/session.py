@@ -8,6 +8,7 @@ under the cluster's checkpoint directory, which every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -18,9 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Broadcast only what a job has proven small (kontor.operators.joins) or what
-    # adaptive execution has measured small after a shuffle; file sizes on disk
-    # are no bound on rows in memory, so the planner's own estimate is not used.
+    # Broadcast only what adaptive execution has measured small after a shuffle; file
+    # sizes on disk are no bound on rows in memory, so the planner's estimate is not used.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
@@ -28,6 +28,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -79,3 +81,8 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     gives a different path, so concurrent jobs never collide.
     """
     return f"{checkpoint_root(spark)}/kontor/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the shared checkpoint root that always belongs to ``source``."""
+    return f"{checkpoint_root(spark)}/kontor/{purpose}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return ("n", float(v))
+        return ("x", v)
     if isinstance(v, (int, float)):
         return ("n", float(v))
     if isinstance(v, dt.datetime):
@@ -42,11 +42,15 @@ def _norm(v):
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if "x" in (a[0], b[0]) and {a[0], b[0]} <= {"x", "n"}:
+        if a[0] == b[0]:
+            return a[1] == b[1]  # money is exact
+        a, b = ("n", float(a[1])), ("n", float(b[1]))
     if a[0] == "n" and b[0] == "n":
         x, y = a[1], b[1]
         if math.isnan(x) or math.isnan(y):
             return math.isnan(x) and math.isnan(y)
-        return abs(x - y) <= 1e-6 * max(1.0, abs(x), abs(y))
+        return abs(x - y) <= 1e-9 * max(1.0, abs(x), abs(y))
     return a == b
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kontor import jobs
 from kontor.functions.dates import day_first_date, ytd_bounds
-from kontor.operators import basic
 from kontor.plans.marts import SalesTables
 from kontor.schemas import ORDER_LINES
 from kontor.sources import raw as R
@@ -109,8 +108,5 @@ def test_zero_divisors_give_null(spark, scratch):
 
 
 def test_empty_slice(spark, sf0001):
-    lc = SalesTables(spark, sf0001).line_customer
-    assert basic.count_rows(lc.where("1 = 0")).collect()[0].rows == 0
-    assert basic.sum_where(lc, "quantity", "1 = 0").collect()[0][0] is None
     r = jobs.slice_total(spark, sf0001, customer_id=-1).collect()[0]
     assert r.sales is None and r.lines == 0

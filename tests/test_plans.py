@@ -38,17 +38,31 @@ def test_top_k_is_take_ordered(spark, sf0001):
     assert "TakeOrderedAndProject" in _plan(jobs.top_partners_expected(spark, sf0001))
 
 
-def test_lookups_broadcast_only_when_bounded(spark, sf0001):
-    small = SalesTables(spark, sf0001)
-    assert "BroadcastExchange" in _plan(small.sales_wide)
-    tiny_limit = SalesTables(spark, sf0001, max_broadcast_rows=5)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_hot_customer_is_split(spark, sf001):
+    """Both sides of the customer join come straight from a shuffle, and a skewed one is split."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
     try:
-        assert not tiny_limit.broadcastable("product")
-        plan = _plan(tiny_limit.sales_wide)
-        assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
+        orders = SalesTables(spark, sf001).orders
+        orders.collect()
+        assert "SortMergeJoin(skew=true)" in orders._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_folders_are_read_afresh(spark, sf0001, scratch):
+    for name in ("order_lines", "order_headers", "customers", "product"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    counts = lambda: {r.name: r.rows for r in jobs.mart_row_counts(spark, scratch).collect()}
+    before = counts()
+    more = spark.read.parquet(f"{sf0001}/order_lines.parquet").limit(40).selectExpr("OrderID", "LineNO + 1000 AS LineNO", "ProductID", "Quantity", "UnitPrice", "Discount")
+    more.write.mode("append").parquet(f"{scratch}/order_lines.parquet")
+    assert sum(counts().values()) > sum(before.values())
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):

@@ -1,4 +1,4 @@
-"""The bucketed rank equals a plain window rank, ties and NULLs included."""
+"""The distributed rank equals a plain window rank, ties and NULLs included."""
 
 from __future__ import annotations
 
@@ -30,20 +30,19 @@ def _brute(df, dense):
 
 def test_rank_matches_window(spark):
     df = _data(spark, 1)
-    for buckets in (4, 16, 256):
-        got = {(r.year, r.key): r.rnk for r in rank_within(df, ["year"], "v", buckets=buckets, max_window_rows=0).collect()}
-        assert got == _brute(df, dense=False)
+    got = {(r.year, r.key): r.rnk for r in rank_within(df, ["year"], "v").collect()}
+    assert got == _brute(df, dense=False)
 
 
 def test_dense_rank_matches_window(spark):
     df = _data(spark, 2)
-    got = {(r.year, r.key): r.rnk for r in rank_within(df, ["year"], "v", dense=True, buckets=8, max_window_rows=0).collect()}
+    got = {(r.year, r.key): r.rnk for r in rank_within(df, ["year"], "v", dense=True).collect()}
     assert got == _brute(df, dense=True)
 
 
 def test_rank_without_partition(spark):
     df = _data(spark, 3).drop("year").withColumn("year", F.lit(1))
-    got = {r.key: r.rnk for r in rank_within(df.drop("year"), [], "v", buckets=8, max_window_rows=0).collect()}
+    got = {r.key: r.rnk for r in rank_within(df.drop("year"), [], "v").collect()}
     want = {k: v for (_, k), v in _brute(df, dense=False).items()}
     assert got == want
 
