@@ -30,6 +30,8 @@ from kontor.llm.text_bytes import mix, texts_in_slices, word_hashes
 from kontor.session import shared_dir
 
 GROUP_TEXTS = 1024
+#: Shingles of all texts per shard in which parts meet.
+SHARD_SHINGLES = 1 << 23
 FANOUT = 8
 #: Parts beyond the needed number, so that a text may have this many empty parts.
 SPARE_PARTS = 2
@@ -216,34 +218,22 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, group_texts:
     spark, folder = docs.sparkSession, shared_dir(docs.sparkSession, "shingles")
     docs = docs.select("doc_id", "text")
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, parts = [], [], []
-            for s in shingle_sets(batch.column("text"), words):
-                sizes.append(len(s))
-                names.append(_set_name(s))
-                parts.append(part_keys(s, percent / 100))
-            edges = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(c, pa.int64()) for c in zip(*names)),
-                 pa.ListArray.from_arrays(edges, np.concatenate(parts) if parts else np.zeros(0, np.int64))], ["doc_id", "n_shingles", "name", "name2", "parts"])
-
-    signed = docs.mapInArrow(sign, "doc_id long, n_shingles long, name long, name2 long, parts array<long>")
-    signed.write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
+            found = [(len(s), *_set_name(s)) for s in shingle_sets(batch.column("text"), words)]
+            if found:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*found))], ["doc_id", "n_shingles", "name", "name2"])
+
+    docs.mapInArrow(name, "doc_id long, n_shingles long, name long, name2 long").write.parquet(f"{folder}/named")
+    signed = spark.read.parquet(f"{folder}/named")
     # one text stands for all of equal sets; its doc_id is the node of the graph
-    named = signed.where("n_shingles > 0 and doc_id is not null")
-    texts = named.groupBy("name", "name2").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"))
+    texts = signed.where("n_shingles > 0 and doc_id is not null").groupBy("name", "name2").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"))
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     nodes = texts.select(F.col("node").alias("doc_id"), "name", "name2")
-    keys = named.join(nodes, ["doc_id", "name", "name2"], "left_semi").dropDuplicates(["doc_id", "name"]).select("doc_id", F.explode("parts").alias("part"))
-    first = keys.groupBy("part").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("part", "first")
-    # a text meets one first text per part at most; tying these to the smallest of them, and the
-    # text to that one alone, leaves few different edges even in a large family
-    met = keys.join(first, "part").groupBy("doc_id").agg(F.collect_set("first").alias("met"))
-    edges = met.select(F.explode(F.array_union("met", F.array("doc_id"))).alias("a"), F.array_min("met").alias("b"))
-    families = connected_components(edges)
+    shingles = texts.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    met = connected_components(_meetings(docs, words, percent / 100, 1 + shingles // SHARD_SHINGLES))
+    families = met.withColumnRenamed("node", "name").join(nodes, "name").select(F.col("doc_id").alias("node"), "component")
     links = _family_links(docs, families, nodes, words, percent, group_texts)
     links.write.parquet(f"{folder}/links")
     found = connected_components(spark.read.parquet(f"{folder}/links"))
@@ -252,6 +242,52 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, group_texts:
     return signed.join(heads, ["name", "name2", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _meetings(docs: DataFrame, words: int, similarity: float, shards: int) -> DataFrame:
+    """Edges between the names of sets that have a part in common.
+
+    Equal parts are first brought together within a batch, so a part that very many texts share
+    reaches its shard as one entry per batch.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = {}
+            for s in shingle_sets(batch.column("text"), words):
+                if (own := _set_name(s)[0]) not in parts:
+                    parts[own] = part_keys(s, similarity)
+            if not parts:
+                continue
+            names = np.repeat(np.fromiter(parts, np.int64, len(parts)), [len(k) for k in parts.values()])
+            keys, names, pairs = _meet(np.concatenate(list(parts.values())), names)
+            shard = (mix(keys) % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+            rows = [(s, keys[order[a:b]].tobytes(), names[order[a:b]].tobytes(), b"") for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            if len(pairs):
+                rows.append((int(names[0] % shards), b"", b"", pairs.tobytes()))
+            if rows:
+                kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "parts", "names", "pairs"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        parts, names, pairs = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("parts", "names", "pairs"))
+        pairs = np.concatenate([pairs.reshape(-1, 2), _meet(parts, names)[2]])
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    dealt = docs.mapInArrow(deal, "shard long, parts binary, names binary, pairs binary")
+    return dealt.groupBy("shard").applyInArrow(meet, "a long, b long")
+
+
+def _meet(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys with the smallest name of each, and the pairs of that name with the others."""
+    order = np.lexsort((names, keys))
+    keys, names = keys[order], names[order]
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    first = np.flatnonzero(new)
+    head = np.repeat(names[first], np.diff(np.append(first, len(keys))))
+    pairs = np.stack([names, head], 1)[names != head]
+    return keys[first], names[first], np.unique(pairs, axis=0) if len(pairs) else pairs
+
+
 def _family_links(docs: DataFrame, families: DataFrame, nodes: DataFrame, words: int, percent: int, group_texts: int) -> DataFrame:
     """Links within families, found by walking signature trees in tasks of bounded size."""
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / group_texts).cast("int").alias("groups"))
