@@ -33,9 +33,12 @@ GROUP_TEXTS = 1024
 #: Shingles of all texts per shard in which parts meet.
 SHARD_SHINGLES = 1 << 23
 FANOUT = 8
-#: Parts beyond the needed number, so that a text may have this many empty parts.
-SPARE_PARTS = 2
-_FIRST_CLASS, _CLASS_GROWTH = 10, 1.5
+_FIRST_CLASS, _CLASS_GROWTH = 10, 1.25
+#: Shingles found this often in a sample of so many texts are common.  The sample only decides
+#: how well families are told apart, never which links are found.
+COMMON_COUNT, SAMPLE_TEXTS = 4, 2000
+#: Least share of uncommon shingles with which a text is told by these alone.
+UNCOMMON_SHARE = 0.6
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -67,25 +70,41 @@ def _set_name(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int(s.astype(np.int64)) for s in sums)
 
 
+def _spare(differing: int) -> int:
+    """Parts beyond the needed number, so that a text may have as many empty ones."""
+    return 2 + differing // 10
+
+
 @lru_cache(maxsize=None)
-def _edges(size_class: int, similarity: float) -> np.ndarray:
-    """Limits of the parts of the hash range for sets of up to the class's size."""
+def _edges(size_class: int, similarity: float) -> tuple[np.ndarray, int]:
+    """Limits of the parts of the hash range for sets of up to the class's size, and spare parts."""
     differing = int(2 * _largest(size_class) * (1 - similarity) / (1 + similarity) + 1e-9)
-    n = differing + 1 + SPARE_PARTS
-    return np.array([(i << 64) // n for i in range(1, n)], np.uint64)
+    n = differing + 1 + _spare(differing)
+    return np.array([(i << 64) // n for i in range(1, n)], np.uint64), _spare(differing)
 
 
 def _largest(size_class: int) -> int:
     return int(_FIRST_CLASS * _CLASS_GROWTH ** size_class)
 
 
-def part_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
+def part_keys(shingles: np.ndarray, similarity: float, common: np.ndarray = np.zeros(0, np.uint64)) -> np.ndarray:
     """Keys of a set's parts; similar but unequal sets have one in common.
 
+    Leaving the same ``common`` shingles (sorted) out of two sets never makes them differ in more,
+    so a set with few common shingles is told by the others.  One with many is told by all.  The
+    shares of common shingles in two similar sets differ by less than their similarity lacks to
+    one, and sets in a band of that width are told both ways.
+
     Sets meet in the size class of the larger, so a set also takes part in the next class when a
     similar set may belong there.
     """
     n, keys, own = len(shingles), [], 0
+    rare = shingles
+    if len(common) and n:
+        rare = shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
+    told = [(1, rare)] if len(rare) >= UNCOMMON_SHARE * n else []
+    if len(rare) < (UNCOMMON_SHARE + 1 - similarity) * n + 1e-6:
+        told.append((0, shingles))
     if int(n / similarity + 1e-9) == n and int(n * similarity - 1e-9) + 1 >= n:
         return np.zeros(0, np.int64)  # too small for any unequal set to be similar
     while _largest(own) < n:
@@ -94,17 +113,16 @@ def part_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
     while _largest(classes[-1]) < n / similarity + 1e-9:
         classes.append(classes[-1] + 1)
     for c in classes:
-        edges = _edges(c, similarity)
-        at = np.concatenate(([0], np.searchsorted(shingles, edges), [n]))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
-        part = sums[at[1:]] - sums[at[:-1]]
-        empty = at[1:] == at[:-1]
-        if empty.sum() <= SPARE_PARTS:
-            keep = ~empty
-        else:  # so few shingles per part that the common part may be an empty one
-            keep = np.ones(len(part), bool)
-        places = np.arange(len(part)).astype(np.uint64) + np.uint64(c << 40)
-        keys.append(mix(part + mix(places))[keep])
+        edges, spare = _edges(c, similarity)
+        for kind, values in told:
+            at = np.concatenate(([0], np.searchsorted(values, edges), [len(values)]))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values))))
+            part = sums[at[1:]] - sums[at[:-1]]
+            full = at[1:] > at[:-1]
+            if (~full).sum() > spare:  # so few shingles per part that the common part may be an empty one
+                full[:] = True
+            places = np.arange(len(part)).astype(np.uint64) + np.uint64(c << 40 | kind << 39)
+            keys.append(mix(part + mix(places))[full])
     return np.concatenate(keys).astype(np.int64)
 
 
@@ -232,7 +250,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, group_texts:
     texts = spark.read.parquet(f"{folder}/texts")
     nodes = texts.select(F.col("node").alias("doc_id"), "name", "name2")
     shingles = texts.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    met = connected_components(_meetings(docs, words, percent / 100, 1 + shingles // SHARD_SHINGLES))
+    met = connected_components(_meetings(docs, words, percent / 100, 1 + shingles // SHARD_SHINGLES, _common(docs, words, texts.count())))
     families = met.withColumnRenamed("node", "name").join(nodes, "name").select(F.col("doc_id").alias("node"), "component")
     links = _family_links(docs, families, nodes, words, percent, group_texts)
     links.write.parquet(f"{folder}/links")
@@ -242,7 +260,19 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, group_texts:
     return signed.join(heads, ["name", "name2", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _meetings(docs: DataFrame, words: int, similarity: float, shards: int) -> DataFrame:
+def _common(docs: DataFrame, words: int, texts: int) -> np.ndarray:
+    """Shingles that several texts of a bounded sample have."""
+    def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in shingle_sets(batch.column("text"), words):
+                yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["shingle"])
+
+    sample = docs.sample(min(1.0, SAMPLE_TEXTS / max(1, texts)), seed=1).select("text").distinct()
+    counted = sample.mapInArrow(all_shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_COUNT)
+    return np.sort(np.array([r.shingle for r in counted.select("shingle").collect()], np.int64).view(np.uint64))
+
+
+def _meetings(docs: DataFrame, words: int, similarity: float, shards: int, common: np.ndarray) -> DataFrame:
     """Edges between the names of sets that have a part in common.
 
     Equal parts are first brought together within a batch, so a part that very many texts share
@@ -253,7 +283,7 @@ def _meetings(docs: DataFrame, words: int, similarity: float, shards: int) -> Da
             parts = {}
             for s in shingle_sets(batch.column("text"), words):
                 if (own := _set_name(s)[0]) not in parts:
-                    parts[own] = part_keys(s, similarity)
+                    parts[own] = part_keys(s, similarity, common)
             if not parts:
                 continue
             names = np.repeat(np.fromiter(parts, np.int64, len(parts)), [len(k) for k in parts.values()])
