@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kontor.llm.text_bytes import mix, texts_in_slices, word_spans
+from kontor.llm.text_bytes import mix, segment_hashes, texts_in_slices, word_spans
 from kontor.llm.word_model import fold
 
 UNKNOWN = "und"
@@ -156,8 +156,9 @@ def _languages(column: pa.Array, model: LanguageModel) -> Iterator[tuple[np.ndar
             starts, lengths = starts[spelled], lengths[spelled]
             counts = np.bincount(row, minlength=len(counts))
             if len(row):
-                features, begins = word_features(text, starts, lengths)
-                scores = np.add.reduceat(model.weights[features], begins)
+                _, first, back = np.unique(segment_hashes(text, starts, lengths), return_index=True, return_inverse=True)
+                features, begins = word_features(text, starts[first], lengths[first])  # each word once
+                scores = np.add.reduceat(model.weights[features], begins)[back]
                 at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
                 chains = -(-counts // CHAIN_WORDS)
                 chain = np.repeat(np.cumsum(chains) - chains, counts) + at // CHAIN_WORDS
