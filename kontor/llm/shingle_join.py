@@ -31,7 +31,7 @@ from kontor.session import shared_dir
 
 GROUP_TEXTS = 1024
 #: Shingles of all texts per shard in which parts meet.
-SHARD_SHINGLES = 1 << 23
+SHARD_SHINGLES = 1 << 21
 FANOUT = 8
 _FIRST_CLASS, _CLASS_GROWTH = 10, 1.25
 #: Shingles found this often in a sample of so many texts are common.  The sample only decides
