@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.plans import growth, kpis, quality, shipments
+from kontor.plans import growth, kpis, quality, reports, shipments
 from kontor.plans.marts import SalesTables
+from kontor.plans.processed import shipping_rows_from_distinct
 
 
 def tables(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> SalesTables:
@@ -402,14 +403,29 @@ def stream_yearly_country_sales(spark, raw_dir, root: str | None = None) -> Data
     """Stream the order-line files of ``raw_dir`` into running yearly country totals."""
     from kontor.session import lasting_dir
     from kontor.streaming import sales as S
-    root = root or lasting_dir(spark, "stream-sales", raw_dir)
-    q = S.start_yearly_country_sales(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
-                                     tables(spark, raw_dir), f"{root}/totals",
-                                     f"{root}/_checkpoint")
+    root = root or lasting_dir(spark, "stream-line-sales", raw_dir)
+    q = S.start_line_sales(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
+                           f"{root}/line_sales", f"{root}/_checkpoint")
     q.awaitTermination()
-    return S.read_totals(spark, f"{root}/totals")
+    return S.yearly_country_sales(spark.read.parquet(f"{root}/line_sales"), tables(spark, raw_dir))
 
 
 def shipment_lead_time(spark, raw_dir) -> DataFrame:
     t = tables(spark, raw_dir)
     return shipments.shipment_lead_time(t.headers, t.shipments)
+
+
+# Reports for sales and purchasing ------------------------------------------------------
+
+def division_margin_trend(spark, raw_dir) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return reports.division_margin_trend(t.sales_wide, t.divisions)
+
+
+def product_abc_classes(spark, raw_dir, a_share: str = "0.8", b_share: str = "0.95") -> DataFrame:
+    return reports.product_abc_classes(tables(spark, raw_dir).sales_wide, a_share, b_share)
+
+
+def open_order_backlog(spark, raw_dir, as_of: dt.date = dt.date(2012, 12, 31)) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return reports.open_order_backlog(t.lines, t.headers, shipping_rows_from_distinct(t.raw("shipping")), as_of)

@@ -61,35 +61,36 @@ def rank_within(df: DataFrame, partition: Sequence[str], order_col: str,
     checkpoint_root(df.sparkSession)
     scored = scored.checkpoint(eager=True)
 
-    # One row per distinct value, with its multiplicity, sorted into tasks by partition and
-    # value.  A range keeps its number in the checkpoint, and lower numbers hold larger values.
-    values = (scored.groupBy(*part, v).agg(F.count(F.lit(1)).alias("_n"))
-              .repartitionByRange(*part, _desc(v)).withColumn("_b", F.spark_partition_id())
-              .checkpoint(eager=True))
-
-    # Rows and distinct values in strictly higher ranges of the same partition.
-    per_bucket = values.groupBy(*part, "_b").agg(
-        F.sum("_n").alias("_bn"), F.count(F.lit(1)).alias("_bd"))
-    above = Window.partitionBy(*part).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *part, "_b",
-        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_off"),
-        F.coalesce(F.sum("_bd").over(above), F.lit(0)).alias("_doff"))
-    values = values.join(offsets, on=[*part, "_b"], how="inner")
-
-    # Inside a range each row is one distinct value.
-    in_bucket = Window.partitionBy(*part, "_b").orderBy(_desc(v))
-    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    if dense:
-        rank_col = F.col("_doff") + F.row_number().over(in_bucket)
-    else:
-        rank_col = F.col("_off") + F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1
-    ranked = values.select(*part, v, rank_col.cast(T.IntegerType()).alias(rank_name))
+    # Each distinct value counts for its rows, or once if ranks are to have no gaps.
+    values = scored.groupBy(*part, v).agg((F.lit(1) if dense else F.count(F.lit(1))).alias("_n"))
+    ranked = total_above(values, part, v, "_n", "_above").select(
+        *part, v, (F.col("_above") + 1).cast(T.IntegerType()).alias(rank_name))
     out = scored.join(ranked, on=[*part, v], how="inner")
     return out.drop("_all") if not partition else out
 
 
+def total_above(values: DataFrame, partition: Sequence[str], order_col: str, amount: str,
+                name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all larger values of ``order_col`` in the partition.
+
+    ``values`` has one row per partition and value.  They are sorted into ranges over all tasks,
+    and the sums of higher ranges are added to those inside a range, so no task holds a whole
+    partition.
+    """
+    part = list(partition)
+    checkpoint_root(values.sparkSession)
+    # A range keeps its number in the checkpoint, and lower numbers hold larger values.
+    ranged = (values.repartitionByRange(*part, _desc(order_col)).withColumn("_b", F.spark_partition_id())
+              .checkpoint(eager=True))
+    before = (Window.unboundedPreceding, -1)
+    higher = Window.partitionBy(*part).orderBy("_b").rowsBetween(*before)
+    offsets = ranged.groupBy(*part, "_b").agg(F.sum(amount).alias("_sum")).select(
+        *part, "_b", F.coalesce(F.sum("_sum").over(higher), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*part, "_b").orderBy(_desc(order_col)).rowsBetween(*before)
+    total = F.col("_off") + F.coalesce(F.sum(amount).over(inside), F.lit(0))
+    return ranged.join(offsets, [*part, "_b"]).withColumn(name, total).drop("_b", "_off")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; each task keeps only its own top k."""
     return df.orderBy(*order).limit(k)

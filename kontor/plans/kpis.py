@@ -505,6 +505,8 @@ FROM t WHERE total IS NOT NULL""")
 #: log2 of the HLL sketch's register count: relative error about 1.04 / 2^(k/2),
 #: 0.8% at 14.  Small sets are kept as exact lists of 26-bit hashes.
 HLL_LG_K = 14
+#: Products estimated to be in fewer orders than this are counted exactly.
+COUNTED_ORDERS = 128
 
 
 def approx_distinct(col: str) -> F.Column:
@@ -525,5 +527,14 @@ def approx_distinct_customers_by_year(line_customer: DataFrame) -> DataFrame:
 
 
 def approx_distinct_orders_by_product(line_product: DataFrame) -> DataFrame:
-    """Estimated distinct orders containing each product."""
-    return line_product.groupBy("product_id").agg(approx_distinct("order_id").alias("orders"))
+    """Estimated distinct orders containing each product; products in few orders are counted.
+
+    A sketch of a small set is only off when two hashes collide, so its estimate tells surely
+    enough which products are worth an exact count.
+    """
+    estimated = line_product.groupBy("product_id").agg(approx_distinct("order_id").alias("orders"))
+    few = estimated.where(F.col("orders") < COUNTED_ORDERS).select("product_id")
+    counted = (line_product.select("product_id", "order_id").join(few, "product_id", "left_semi")
+               .groupBy("product_id").agg(F.count_distinct("order_id").alias("counted")))
+    return estimated.join(counted, "product_id", "left").select(
+        "product_id", F.coalesce("counted", "orders").alias("orders"))

@@ -1,11 +1,9 @@
-"""Running yearly sales per customer country, kept current as lines arrive.
+"""Yearly sales per customer country, kept current as order lines arrive.
 
-Streamed order lines are de-duplicated on (order, line number) in the
-state store, joined to the order headers and customers (read as tables
-in every micro-batch) and totalled per (year, country).  The aggregate is
-small (years x countries), so each micro-batch rewrites the whole result
-folder; a batch replayed after a failure rewrites the same rows, which
-makes the output exactly-once without a transactional sink.
+The stream stores each order line's sales once: repeats are dropped by (order, line number)
+in the state store, and the file sink commits every batch exactly once.  The totals join the
+stored sales to the orders and customers known when they are read, so a line counts as soon as
+its order's header has arrived, whichever came first.
 """
 
 from __future__ import annotations
@@ -14,43 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kontor.plans.kpis import line_sales
 from kontor.plans.marts import SalesTables
 from kontor.schemas import ORDER_LINES, SUM8_TYPE
 from kontor.sources.raw import conform
-from kontor.streaming.ingest import read_stream
+from kontor.streaming.ingest import read_stream, start_ingest
 
 
-def yearly_country_sales_stream(raw_lines: DataFrame, tables: SalesTables) -> DataFrame:
-    """Streaming aggregate of sales per (order year, customer country)."""
-    lines = conform(raw_lines, ORDER_LINES).dropDuplicates(list(ORDER_LINES.key)).select(
-        F.col("OrderID").alias("order_id"), F.col("Quantity").alias("quantity"),
-        F.col("UnitPrice").alias("sale_price"))
-    orders = tables.orders.where(F.col("fiscal_year").isNotNull()) \
-        .select("order_id", "fiscal_year", "country")
-    joined = lines.join(orders, "order_id", "inner")
-    return joined.groupBy(F.col("fiscal_year").alias("year"), "country").agg(
-        F.sum(line_sales()).cast(SUM8_TYPE).alias("sales"))
+def line_sales_stream(raw_lines: DataFrame) -> DataFrame:
+    """Order and sales of every streamed line, repeats once."""
+    lines = conform(raw_lines, ORDER_LINES).dropDuplicates(list(ORDER_LINES.key))
+    return lines.select(F.col("OrderID").alias("order_id"), (F.col("Quantity") * F.col("UnitPrice")).alias("sales"))
 
 
-def start_yearly_country_sales(spark: SparkSession, source: str, tables: SalesTables,
-                               target: str, checkpoint: str, available_now: bool = True,
-                               max_files: int | None = None) -> StreamingQuery:
-    """Keep ``target`` equal to the current totals; returns the running query."""
+def start_line_sales(spark: SparkSession, source: str, target: str, checkpoint: str,
+                     available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Append the sales of arriving lines to ``target``; returns the running query."""
     raw = read_stream(spark, source, ORDER_LINES.schema, max_files)
-    totals = yearly_country_sales_stream(raw, tables)
+    return start_ingest(line_sales_stream(raw), target, checkpoint, available_now=available_now)
 
-    def rewrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
 
-    writer = (totals.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(rewrite))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def read_totals(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("year", "country", "sales")
+def yearly_country_sales(line_sales: DataFrame, tables: SalesTables) -> DataFrame:
+    """Totals per (order year, customer country) of the stored line sales."""
+    by_order = line_sales.groupBy("order_id").agg(F.sum("sales").alias("sales"))
+    orders = tables.orders.where(F.col("fiscal_year").isNotNull())
+    return (by_order.join(orders, "order_id").groupBy(F.col("fiscal_year").alias("year"), "country")
+            .agg(F.sum("sales").cast(SUM8_TYPE).alias("sales")))
 
 
 #: DuckDB statement of the final totals, over the raw tables.

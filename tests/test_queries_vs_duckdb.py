@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from kontor import jobs
-from kontor.plans import growth, kpis, marts, quality, shipments
+from kontor.plans import growth, kpis, marts, quality, reports, shipments
 from tests.compare import assert_same
 
 CASES = {
@@ -80,6 +80,9 @@ CASES = {
     "unparsed_dates_rows": (lambda s, d: quality.unparsed_dates(jobs.tables(s, d)),
                             quality.UNPARSED_DATES_SQL),
     "profile_raw_tables": (jobs.profile_raw_tables, quality.PROFILE_RAW_TABLES_SQL),
+    "division_margin_trend": (jobs.division_margin_trend, reports.DIVISION_MARGIN_TREND_SQL),
+    "product_abc_classes": (jobs.product_abc_classes, reports.PRODUCT_ABC_CLASSES_SQL),
+    "open_order_backlog": (jobs.open_order_backlog, reports.OPEN_ORDER_BACKLOG_SQL),
     "shipment_lead_time": (jobs.shipment_lead_time, shipments.SHIPMENT_LEAD_TIME_SQL),
 }
 

@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from kontor import jobs
 from kontor.plans import processed as P
-from kontor.plans.marts import SalesTables, with_sales
 from kontor.streaming import ingest as S
 from kontor.streaming import sales as SS
 from tests.compare import assert_same
@@ -67,17 +67,18 @@ def test_shipping_stream_resumes(spark, odd_dir, scratch):
     assert_same(S.read_ingested(spark, target, S.SHIPPING_COLUMNS), P.INGEST_SHIPPING_SQL, odd_dir)
 
 
-def test_yearly_country_sales_stream_resumes(spark, odd_dir, scratch):
+def test_yearly_country_sales_resume_and_wait_for_headers(spark, odd_dir, scratch):
     files = _stage_files(spark, os.path.join(odd_dir, "order_lines.parquet"),
                          os.path.join(scratch, "staged"), "order_lines")
-    source, target, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
-    tables = SalesTables(spark, odd_dir)
-    _arrive(files[:1], source, "order_lines")
-    SS.start_yearly_country_sales(spark, source, tables, target, ckpt).awaitTermination()
-    _arrive(files[1:], source, "order_lines")
-    SS.start_yearly_country_sales(spark, source, tables, target, ckpt,
-                                  max_files=1).awaitTermination()
-    want = with_sales("SELECT fiscal_year AS year, country, "
-                      "CAST(sum(quantity * sale_price) AS DECIMAL(38,8)) AS sales "
-                      "FROM o_lc WHERE fiscal_year IS NOT NULL GROUP BY 1, 2")
-    assert_same(SS.read_totals(spark, target), want, odd_dir)
+    raw = os.path.join(scratch, "raw")
+    _arrive(files[:2], raw, "order_lines")
+    spark.read.parquet(os.path.join(odd_dir, "customers.parquet")).write.parquet(os.path.join(raw, "customers.parquet"))
+    headers = spark.read.parquet(os.path.join(odd_dir, "order_headers.parquet"))
+    early, late = headers.where("OrderID % 2 = 0"), headers.where("OrderID % 2 != 0")
+    early.write.parquet(os.path.join(raw, "order_headers.parquet"))
+    first = jobs.stream_yearly_country_sales(spark, raw).agg(F.sum("sales")).first()[0]
+    late.write.mode("append").parquet(os.path.join(raw, "order_headers.parquet"))
+    _arrive(files[2:], raw, "order_lines")
+    both = jobs.stream_yearly_country_sales(spark, raw)
+    assert 0 < first < both.agg(F.sum("sales")).first()[0]
+    assert_same(both, SS.STREAM_YEARLY_COUNTRY_SALES_SQL, odd_dir)
