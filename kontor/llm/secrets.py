@@ -4,13 +4,15 @@ Three forms are certain: values assigned to names such as ``password``, access k
 long hexadecimal strings.  Beyond these, long strings of letters and digits are tested for
 randomness in the encoding that they appear to have:
 
-* chi-squared: are the alphabet's characters equally frequent?
-* serial correlation: does a character foretell the next?
+* chi-squared: are the alphabet's characters equally frequent, or as frequent as in language?
+* serial correlation: does a character foretell the next, as vowels and consonants do?
 * runs: do letters, capitals and digits alternate more often than in names people make up?
 
-The first two must not speak against chance.  The third gives the chance that a made-up name
-alternates as often, and the Benjamini-Hochberg rule, applied to strings of similar length over
-the whole corpus, sets how small it must be so that few of the finds are false.
+The first two must not speak against chance.  All three give evidence for it: how many times
+likelier the string is by chance in its encoding than as a made-up name, by the frequencies of
+its letters, their succession and its runs.  A made-up name seems x times likelier by chance in
+at most one of x cases, and the Benjamini-Hochberg rule, applied to strings of similar length
+over the whole corpus, sets how large x must be so that few of the finds are false.
 """
 
 from __future__ import annotations
@@ -28,13 +30,19 @@ FORMS = (
 )
 #: A string that may be random: long, of letters and digits, with both.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
-#: Encodings by their characters, narrowest first.
-ENCODINGS = (("[0-9a-f]+", "0123456789abcdef"), ("[0-9A-F]+", "0123456789ABCDEF"), ("[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-             (".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
+_SMALL, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+_CAPITALS = _SMALL.upper()
+#: Alphabets of encodings; a string has the first that holds all its characters.
+ENCODINGS = (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _CAPITALS + "234567", _SMALL + _DIGITS, _CAPITALS + _DIGITS, _CAPITALS + _SMALL + _DIGITS,
+             _CAPITALS + _SMALL + _DIGITS + "+/", _CAPITALS + _SMALL + _DIGITS + "-_", _CAPITALS + _SMALL + _DIGITS + "+/-_")
 #: Share of finds by randomness that may be false.
 FALSE_SHARE = 0.01
 #: Chance of a change between letters, capitals and digits at each character of a made-up name.
 NAME_CHANGES = 0.2
+#: How often made-up names have each letter from a to z, about, in thousandths.
+NAME_LETTERS = (82, 15, 33, 42, 140, 14, 17, 32, 73, 4, 10, 45, 26, 76, 65, 24, 3, 67, 69, 69, 35, 11, 11, 3, 11, 7)
+#: Chance that a letter of a made-up name is a vowel: after a vowel, a consonant, or neither.
+NAME_VOWELS = {"v": 0.2, "c": 0.55, "": 0.4}
 #: A test speaks against chance beyond so many standard deviations.
 UNLIKELY = 3.3
 _FINEST = 400  # steps of a tenth of a power of ten in which chances are counted
@@ -61,18 +69,59 @@ def matches(text: Column, pattern: str, group: int = 0, least: int = 1) -> Colum
     return F.when(text.rlike(pattern), F.filter(walked, lambda s: s["size"] >= least)).otherwise(empty)
 
 
-def _normal_tail(z: Column) -> Column:
-    """Powers of ten by which a standard normal value above ``z`` is unlikely."""
-    above = F.greatest(z, F.lit(0.0))
-    return (above * above / 2 + F.log(1 + above * math.sqrt(math.pi / 2)) + math.log(2)) / math.log(10)
+def _shape(letter: str) -> str:
+    """Vowel, consonant, digit or sign; capitals for capitals."""
+    if letter.isdigit() or not letter.isalpha():
+        return "1" if letter.isdigit() else "-"
+    shape = "v" if letter.lower() in "aeiouy" else "c"
+    return shape.upper() if letter.isupper() else shape
+
+
+def _character_chances() -> list[float]:
+    """Powers of ten of each character of the last encoding, among those of its shape in names."""
+    share = dict(zip(_SMALL, NAME_LETTERS)) | dict(zip(_CAPITALS, NAME_LETTERS))
+    return [math.log10(share.get(c, 1) / sum(share.get(d, 1) for d in ENCODINGS[-1] if _shape(d) == _shape(c))) for c in ENCODINGS[-1]]
+
+
+def _step_chances() -> dict[str, float]:
+    """Powers of ten of each shape after another in names; ``^`` stands before the first."""
+    kind = {"v": "a", "c": "a", "V": "A", "C": "A", "1": "1", "-": "-", "^": "^"}
+    chances = {}
+    for before in kind:
+        for after in "vcVC1-":
+            chance = 1 / 4 if before == "^" else 1 - NAME_CHANGES if kind[before] == kind[after] else NAME_CHANGES / 3
+            if after.isalpha():
+                vowel = NAME_VOWELS[before.lower() if before.isalpha() else ""]
+                chance *= vowel if after in "vV" else 1 - vowel
+            chances[before + after] = math.log10(chance)
+    return chances
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+
+
+def _name_chance(value: Column) -> Column:
+    """Powers of ten of the chance that a made-up name of this length is ``value``."""
+    known = ENCODINGS[-1]
+    frequencies = F.array(*map(F.lit, _character_chances()))
+    steps = F.create_map(*(F.lit(x) for pair in _step_chances().items() for x in pair))
+    shapes = F.split(F.translate(value, known, "".join(map(_shape, known))), "")
+    before = F.concat(F.array(F.lit("^")), F.slice(shapes, 1, F.length(value) - 1))
+    letters = F.transform(F.split(value, ""), lambda c: F.element_at(frequencies, F.instr(F.lit(known), c)))
+    return _sum(letters) + _sum(F.zip_with(before, shapes, lambda a, b: steps[F.concat(a, b)]))
 
 
 def randomness(value: Column) -> Column:
     """Test results of one string: evidence (powers of ten, 0 if a test speaks against chance)."""
+    alphabet = F.lit(ENCODINGS[-1])
+    for letters in reversed(ENCODINGS[:-1]):
+        alphabet = F.when(F.translate(value, letters, "") == "", F.lit(letters)).otherwise(alphabet)
+    return F.transform(F.array(alphabet), lambda a: _evidence(value, a))[0]
+
+
+def _evidence(value: Column, alphabet: Column) -> Column:
     n = F.length(value)
-    alphabet = F.lit(ENCODINGS[-1][1])
-    for pattern, letters in reversed(ENCODINGS[:-1]):
-        alphabet = F.when(value.rlike(f"^{pattern}$"), F.lit(letters)).otherwise(alphabet)
     letters = F.split(alphabet, "")
     width = F.length(alphabet)
     expected = n / width
@@ -83,13 +132,10 @@ def randomness(value: Column) -> Column:
     codes = F.transform(F.split(value, ""), lambda c: F.instr(alphabet, c) - 1 - middle)
     pairs = F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: a * b)
     spread = (width * width - 1) / 12
-    serial = F.aggregate(pairs, F.lit(0.0), lambda s, x: s + x) / (spread * F.sqrt(n - 1))
-    kinds = F.translate(value, "+/_-", "")
-    for kind, one in (("[a-z]+", "a"), ("[A-Z]+", "B"), ("[0-9]+", "1")):
-        kinds = F.regexp_replace(kinds, kind, one)
-    changes = F.length(kinds) - 1
-    more = (changes - 0.5 - (n - 1) * NAME_CHANGES) / F.sqrt((n - 1) * NAME_CHANGES * (1 - NAME_CHANGES))
-    return F.when((uneven < UNLIKELY) & (F.abs(serial) < UNLIKELY), _normal_tail(more)).otherwise(0.0)
+    serial = _sum(pairs) / (spread * F.sqrt(n - 1))
+    # any of the encodings may have been the one, which makes a high result so much likelier
+    likelier = -n * F.log10(width.cast("double")) - math.log10(len(ENCODINGS)) - _name_chance(value)
+    return F.when((uneven < UNLIKELY) & (F.abs(serial) < UNLIKELY), F.greatest(likelier, F.lit(0.0))).otherwise(0.0)
 
 
 def _length_class(value: Column) -> Column:
