@@ -50,7 +50,8 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
         hashes, counts = word_hashes(text, offsets)
         joined = hashes.copy()
         for k in range(1, words):
-            joined[:len(hashes) - k] = mix(joined[:len(hashes) - k]) + hashes[k:]
+            whole = max(0, len(hashes) - k)
+            joined[:whole] = mix(joined[:whole]) + hashes[k:]
         joined = mix(joined)
         at = 0
         for n in counts.tolist():

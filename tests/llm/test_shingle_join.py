@@ -54,6 +54,11 @@ def test_groups_equal_all_pairs(spark, odd_rows, words, percent, group):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in range(len(texts))}
 
 
+def test_very_short_texts_alone_in_a_batch(spark):
+    docs = spark.createDataFrame([(0, "two words"), (1, "just three words")], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert sorted(tuple(r) for r in near_groups(docs).collect()) == [(0, 1, 0), (1, 1, 1)]
+
+
 def test_one_of_each_group_stays(odd_docs, odd_rows, no_docs):
     kept = near_documents(odd_docs)
     assert kept.columns == odd_docs.columns
