@@ -2,12 +2,14 @@
 
 Words repeat, so each worker remembers the ids of text pieces it has seen.  Texts are cut only
 where the tokenizers' own split patterns always cut (between a letter and a blank, for
-example), so the ids of the pieces, put together, are the ids of the text.
+example), so the ids of the pieces, put together, are the ids of the text.  A special token of
+the file that a text spells out, such as an end marker, is one piece and gets its one id.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,14 +40,18 @@ _CUT[[_LETTER, _DIGIT, _MARK, _QUOTE], _BREAK] = True
 
 
 class TokenIds:
-    """Encodes text columns with one tokenizer file; special tokens in a text are plain text."""
+    """Encodes text columns with one tokenizer file, with the ids that its library gives by default."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one Spark task has one core
         from tokenizers import Tokenizer
 
         self._model = Tokenizer.from_file(path)
-        self._model.encode_special_tokens = True
+        added = self._model.get_added_tokens_decoder().values()
+        if any(t.normalized or t.single_word or t.lstrip or t.rstrip for t in added):
+            raise ValueError(f"{path} has added tokens that are not found by their exact text alone")
+        self._added = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self._any_added = re.compile(b"|".join(map(re.escape, self._added)))
         self._forget()
 
     def _forget(self) -> None:
@@ -71,6 +77,18 @@ class TokenIds:
             ids, counts = self._encode(text, offsets)
             yield row, end, ids, np.concatenate(([0], np.cumsum(counts)))
 
+    def _added_tokens(self, raw: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Places of added tokens; one that begins in a text and ends in the next is none."""
+        if not any(token in raw for token in self._added):
+            return
+        at = 0
+        while found := self._any_added.search(raw, at):
+            start, at = found.span()
+            if offsets[np.searchsorted(offsets, start, "right")] < at:
+                at = start + 1
+            else:
+                yield start, at
+
     def _encode(self, text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(text):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
@@ -83,6 +101,10 @@ class TokenIds:
         # a line break on its own ends a piece
         cut[2:] |= plain[:-2] & (kind[1:-1] == _BREAK) & plain[2:]
         cut[offsets[:-1][offsets[:-1] < len(text)]] = True
+        raw = text.tobytes()
+        for start, end in self._added_tokens(raw, offsets):
+            cut[start:end] = False
+            cut[start] = cut[end:end + 1] = True
         starts = np.flatnonzero(cut)
         lengths = np.diff(np.append(starts, len(text)))
         keys = segment_hashes(text, starts, lengths)
@@ -93,7 +115,6 @@ class TokenIds:
         if len(missing):
             new, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
             at = missing[first]
-            raw = text.tobytes()
             pieces = [raw[s:s + n].decode("utf-8", "replace") for s, n in zip(starts[at].tolist(), lengths[at].tolist())]
             coded = [e.ids for e in self._model.encode_batch_fast(pieces, add_special_tokens=False)]
             sizes = np.fromiter(map(len, coded), np.int64, len(coded))
