@@ -1,9 +1,10 @@
 """Phrases whose words keep together, per language.
 
 The documents are dealt into a few shards.  Each shard is mined completely: a phrase that occurs
-``support`` times in all occurs at least ``support / shards`` times in one of them, so whatever is
-that frequent in some shard is a candidate and nothing else can be.  All candidates are then
-counted over all documents, by their text.
+``support`` times in all occurs at least ``support / shards`` times in one of them, so only what is
+that frequent in some shard can be a candidate.  Where the shards that report a phrase, and the most
+that the others can hold unreported, do not make up the support, it is none.  All candidates are
+then counted over all documents, by their text.
 
 Every count is a Spark aggregation, and phrases are summed within a task before they are dealt out,
 so neither a very common phrase nor a large shard meets in one task.  A phrase is mined only if
@@ -130,8 +131,8 @@ def _hashes_of_words(counts: DataFrame) -> DataFrame:
     return counts.select("lang", "phrase").mapInArrow(hashed, "hash long")
 
 
-def _frequent_in_a_shard(docs: DataFrame, size: int, shorter: Broadcast, shards: int, support: int) -> DataFrame:
-    """Hashes of the phrases of ``size`` words that reach the lowered support in one shard."""
+def _frequent_in_shards(docs: DataFrame, size: int, shorter: Broadcast, shards: int, support: int) -> DataFrame:
+    """Hashes of the phrases of ``size`` words that may reach the support by what the shards report."""
     def mined(batches):
         shard = TaskContext.get().partitionId() % shards
         gathered, n = [], 0
@@ -151,7 +152,9 @@ def _frequent_in_a_shard(docs: DataFrame, size: int, shorter: Broadcast, shards:
 
     # dealt out before it is summed: a task has few equal rows left to sum
     local = docs.mapInArrow(mined, "shard int, hash long, n long").repartition("hash").groupBy("hash", "shard").agg(F.sum("n").alias("n"))
-    return local.where(F.col("n") >= -(-support // shards)).select("hash")
+    least = -(-support // shards)
+    reported = local.where(F.col("n") >= least).groupBy("hash").agg(F.sum("n").alias("n"), F.count("*").alias("shards"))
+    return reported.where(F.col("n") + (shards - F.col("shards")) * (least - 1) >= support).select("hash")
 
 
 def _counts(docs: DataFrame, candidates: dict[int, Broadcast | None]) -> DataFrame:
@@ -192,7 +195,7 @@ def _score(a: str, l: str, r: str):
     return ((top - top % bottom) / bottom).cast("long")
 
 
-def collocations(docs: DataFrame, support: int = 10, longest: int = 3, most: int = 2000, inside_percent: int = 50, shards: int = 4) -> DataFrame:
+def collocations(docs: DataFrame, support: int = 10, longest: int = 3, most: int = 2000, inside_percent: int = 50, shards: int = 2) -> DataFrame:
     """The ``most`` best phrases of 2 to ``longest`` words of each language in ``docs`` (lang, text).
 
     Words are parted by spaces and tabs, and no phrase reaches over ``. , ; : ! ?`` or a line break;
@@ -210,7 +213,7 @@ def collocations(docs: DataFrame, support: int = 10, longest: int = 3, most: int
     words = docs.sparkSession.read.parquet(f"{folder}/words")
     candidates = {1: _bitmap(_hashes_of_words(words.where("phrase != ''")))}
     for size in range(2, longest + 1):
-        candidates[size] = _bitmap(_frequent_in_a_shard(docs, size, candidates[size - 1], shards, support))
+        candidates[size] = _bitmap(_frequent_in_shards(docs, size, candidates[size - 1], shards, support))
     del candidates[1]
     _counts(docs, candidates).where(F.col("a") >= support).write.parquet(f"{folder}/phrases")
     phrases = docs.sparkSession.read.parquet(f"{folder}/phrases")
