@@ -4,7 +4,8 @@ These are the entry points a scheduler calls.  Each opens the raw
 extracts in ``raw_dir`` (Parquet by default), builds the marts it needs
 lazily and returns the result DataFrame; nothing is collected.  Jobs that
 store tables write under the session's shared checkpoint folder unless
-given an output root.
+given an output root.  Where the extracts are comma-separated text, set
+``spark.kontor.rawFormat`` to ``csv``, and every job reads ``<table>.csv``.
 """
 
 from __future__ import annotations
@@ -19,9 +20,17 @@ from kontor.plans.marts import SalesTables
 from kontor.plans.processed import shipping_rows_from_distinct
 
 
-def tables(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> SalesTables:
+#: Session setting that names the format of the extracts, ``parquet`` (default) or ``csv``.
+RAW_FORMAT = "spark.kontor.rawFormat"
+
+
+def raw_format(spark: SparkSession) -> str:
+    return spark.conf.get(RAW_FORMAT, "parquet")
+
+
+def tables(spark: SparkSession, raw_dir: str, fmt: str | None = None) -> SalesTables:
     """The extracts in ``raw_dir`` as they are now."""
-    return SalesTables(spark, raw_dir, fmt=fmt)
+    return SalesTables(spark, raw_dir, fmt=fmt or raw_format(spark))
 
 
 # Marts (lazy; the build_* jobs in kontor.plans.layers store them) ---------------
@@ -297,13 +306,13 @@ def _layers(spark: SparkSession, root: str | None):
 
 def register_raw_tables(spark, raw_dir, root: str | None = None) -> DataFrame:
     from kontor.plans import layers as L
-    return L.register_raw_tables(spark, raw_dir, _layers(spark, root))
+    return L.register_raw_tables(spark, raw_dir, _layers(spark, root), raw_format(spark))
 
 
 def _ingest(table: str):
     def job(spark, raw_dir, root: str | None = None, at: dt.datetime | None = None) -> DataFrame:
         from kontor.plans import layers as L
-        return L.ingest(spark, raw_dir, table, _layers(spark, root), at)
+        return L.ingest(spark, raw_dir, table, _layers(spark, root), at, raw_format(spark))
     job.__name__ = f"ingest_{table}"
     job.__doc__ = f"Clean raw {table} and replace the processed table; returns the stored rows."
     return job
@@ -337,7 +346,18 @@ build_on_order_mart = _build("on_order")
 def refresh_all_layers(spark, raw_dir, root: str | None = None,
                        at: dt.datetime | None = None) -> DataFrame:
     from kontor.plans import layers as L
-    return L.refresh_all_layers(spark, raw_dir, _layers(spark, root), at)
+    return L.refresh_all_layers(spark, raw_dir, _layers(spark, root), at, raw_format(spark))
+
+
+def ingest_csv_extracts(spark, raw_dir, root: str | None = None) -> DataFrame:
+    """Fill all processed tables from comma-separated extracts (``<table>.csv``).
+
+    Returns what was read: rows, non-NULL values and different values of each raw column.
+    """
+    from kontor.plans import layers as L
+    t = tables(spark, raw_dir, "csv")
+    L.ingest_all(t, _layers(spark, root))
+    return quality.raw_column_fill(t)
 
 
 def publish_results(spark, raw_dir, root: str | None = None) -> DataFrame:

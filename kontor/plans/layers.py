@@ -1,10 +1,10 @@
 """Storage of the three layers: raw, processed and presentation.
 
-Every table lives in a folder under one root (``<root>/<layer>/<table>``)
-and is registered in the session catalog under ``<layer>.<table>``.
-Writes replace their target, so a rerun, or a run after one stopped
-midway, leaves the same rows.  Processed order lines and headers are
-bucketed by order id, so marts built from them join without a shuffle.
+Every table is read by its name ``<layer>.<table>``, a view of one of two
+versions in folders under one root (``<root>/<layer>/<table>/a`` and ``b``).
+A write replaces the version that nobody reads and then moves the name to
+it.  So readers find the old rows until the new ones are complete, also
+after a write that failed, and a rerun leaves the same rows.
 
 The root must be storage every executor reaches; by default it is a new
 folder under the session's ``spark.checkpoint.dir``.
@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kontor.functions.dates import fiscal_year
 from kontor.plans import growth, kpis
@@ -56,6 +57,7 @@ class Layers:
         self.spark = spark
         self.root = (root or shared_dir(spark, "layers")).rstrip("/")
         self.prefix = prefix
+        self._columns: dict[tuple[str, str], list[str]] = {}
 
     def db(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -72,23 +74,56 @@ class Layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db(layer)} "
                            f"LOCATION '{self.root}/{layer}'")
 
-    def save(self, df: DataFrame, layer: str, table: str,
-             partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Replace table ``layer.table`` with ``df`` and return what was stored.
+    def version(self, layer: str, table: str) -> str | None:
+        """Name of the stored version that readers of ``layer.table`` get; None if there is none."""
+        full = self.name(layer, table)
+        if not self.spark.catalog.tableExists(full):
+            return None
+        return f"{full}__{self.spark.sql(f"SHOW TBLPROPERTIES {full} ('version')").first().value}"
+
+    def stage(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Store the next version of a table, which readers get after :meth:`switch`; returns its rows.
 
-        The table is external (its folder is under the root); it is dropped
-        from the catalog and registered again, so the name always points at
-        the latest folder and a rerun leaves exactly the new rows.
+        The rows of a partition are brought together first, in as many files as its size asks for.
         """
         self.ensure_namespaces()
-        full = self.name(layer, table)
-        path = self.path(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        writer = df.write.mode("overwrite").format("parquet").option("path", path)
+        letter = "b" if (self.version(layer, table) or "").endswith("__a") else "a"
+        stored = f"{self.name(layer, table)}__{letter}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {stored}")
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = rows.write.mode("overwrite").format("parquet").option("path", f"{self.path(layer, table)}/{letter}")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(full)
-        return self.spark.table(full).select(*df.columns)
+        writer.saveAsTable(stored)
+        return self._staged(layer, table, letter, df.columns)
+
+    def adopt(self, layer: str, table: str, schema: T.StructType, path: str) -> DataFrame:
+        """Make the Parquet files that a stream writes to ``path`` the rows of a table."""
+        self.ensure_namespaces()
+        stored = f"{self.name(layer, table)}__stream"
+        self.spark.sql(f"DROP TABLE IF EXISTS {stored}")
+        self.spark.catalog.createTable(stored, path=path, source="parquet", schema=schema)
+        self._staged(layer, table, "stream", schema.names)
+        return self.switch(layer, [table])[0]
+
+    def _staged(self, layer: str, table: str, letter: str, columns: list[str]) -> DataFrame:
+        self._columns[layer, table] = [letter, *columns]
+        return self.spark.table(f"{self.name(layer, table)}__{letter}").select(*columns)
+
+    def switch(self, layer: str, tables: Sequence[str]) -> list[DataFrame]:
+        """Let readers of ``tables`` get the versions staged last; returns their rows."""
+        rows = []
+        for table in tables:
+            letter, *columns = self._columns[layer, table]
+            full, listed = self.name(layer, table), ", ".join(f"`{c}`" for c in columns)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full} TBLPROPERTIES ('version' = '{letter}') AS SELECT {listed} FROM {full}__{letter}")
+            rows.append(self.spark.table(f"{full}__{letter}").select(*columns))
+        return rows
+
+    def save(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Replace table ``layer.table`` with ``df`` and return what was stored."""
+        self.stage(df, layer, table, partition_by)
+        return self.switch(layer, [table])[0]
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
@@ -112,8 +147,9 @@ def register_raw_tables(spark: SparkSession, raw_dir: str, layers: Layers,
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         path = f"{raw_dir.rstrip('/')}/{name}.{fmt}"
         if fmt == "csv":
-            spark.sql(f"CREATE TABLE {full} ({spec.ddl}) USING CSV "
-                      f"OPTIONS (header 'true', path '{path}')")
+            # a null marker that no field holds keeps quoted empty texts apart from NULL
+            spark.sql(f"CREATE TABLE {full} ({spec.ddl}) USING CSV OPTIONS "
+                      f"(header 'true', multiLine 'true', escape '\"', nullValue '\\u0001', path '{path}')")
         else:
             spark.sql(f"CREATE TABLE {full} ({spec.ddl}) USING PARQUET LOCATION '{path}'")
         counts.append(spark.table(full).select(F.lit(name).alias("table_name"),
@@ -135,9 +171,14 @@ def ingest(spark: SparkSession, raw_dir: str, table: str, layers: Layers,
     return layers.save(df, "processed", table, partition_by=PARTITIONS.get(table)).select(*PROCESSED_COLUMNS[table])
 
 
-def ingest_all(spark: SparkSession, raw_dir: str, layers: Layers,
-               at: dt.datetime | None = None, fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {name: ingest(spark, raw_dir, name, layers, at, fmt) for name in RAW_TABLES}
+def ingest_all(tables: SalesTables, layers: Layers) -> dict[str, DataFrame]:
+    """Clean every raw extract; readers get the new processed tables when all are written."""
+    stored = {}
+    for name in RAW_TABLES:
+        df = tables.processed(name).select(*PROCESSED_COLUMNS[name])
+        stored[name] = layers.stage(df, "processed", name, partition_by=PARTITIONS.get(name))
+    layers.switch("processed", list(stored))
+    return stored
 
 
 class ProcessedTables(SalesTables):
@@ -272,14 +313,19 @@ def _count_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def publish_results(tables: SalesTables, layers: Layers) -> DataFrame:
     """Store each business result as a presentation table named after it.
 
-    Returns one row per table with the number of rows stored, counted from
-    the stored table.
+    Readers get the new tables when all of them are written.  The marts behind
+    the results are stored first, so that each join runs once.  Returns one row
+    per table with the number of rows stored, counted from the stored table.
     """
-    counts = []
-    for name, build in PUBLISHED.items():
-        stored = layers.save(build(tables), "presentation", name)
-        counts.append((name, stored.count()))
-    return _count_rows(tables.spark, counts)
+    for mart in MARTS:
+        build_mart(tables, mart, layers)
+    return _count_rows(tables.spark, _publish(StoredMarts(tables.spark, layers, tables), layers))
+
+
+def _publish(marts: SalesTables, layers: Layers) -> list[tuple[str, int]]:
+    counts = [(name, layers.stage(build(marts), "presentation", name).count()) for name, build in PUBLISHED.items()]
+    layers.switch("presentation", list(PUBLISHED))
+    return counts
 
 
 def refresh_all_layers(spark: SparkSession, raw_dir: str, layers: Layers,
@@ -291,18 +337,14 @@ def refresh_all_layers(spark: SparkSession, raw_dir: str, layers: Layers,
     the stored marts, so each join and each cleaning step runs once.
     """
     layers.ensure_namespaces()
-    written: list[tuple[str, str, int]] = []
-    for name in RAW_TABLES:
-        stored = ingest(spark, raw_dir, name, layers, at, fmt)
-        written.append(("processed", name, stored.count()))
+    stored = ingest_all(SalesTables(spark, raw_dir, fmt=fmt, at=at), layers)
+    written: list[tuple[str, str, int]] = [("processed", name, rows.count()) for name, rows in stored.items()]
     source = ProcessedTables(spark, layers, at=at)
     for mart in MARTS:
         stored = build_mart(source, mart, layers, at)
         written.append(("presentation", mart, stored.count()))
     marts = StoredMarts(spark, layers, source)
-    for name, build in PUBLISHED.items():
-        stored = layers.save(build(marts), "presentation", name)
-        written.append(("presentation", name, stored.count()))
+    written += [("presentation", *counted) for counted in _publish(marts, layers)]
     return _count_rows(spark, written)
 
 
@@ -355,23 +397,5 @@ def store_unparsed_dates(tables: SalesTables, layers: Layers) -> DataFrame:
     return layers.save(unparsed_dates(tables), "processed", "unparsed_dates")
 
 
-# Catalog views ------------------------------------------------------------------------
-
-def year_view(spark: SparkSession, name: str, table: str, years: Sequence[int],
-              year_column: str = "fiscal_year") -> None:
-    """A persistent view over chosen years of a catalog table."""
-    listed = ", ".join(str(int(y)) for y in years)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table} "
-              f"WHERE {year_column} IN ({listed})")
-
-
-def temp_view(df: DataFrame, name: str, replace: bool = True) -> None:
-    """A session view; without ``replace`` it fails if the name exists."""
-    if replace:
-        df.createOrReplaceTempView(name)
-    else:
-        df.createTempView(name)
-
-
 REGISTER_RAW_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES)

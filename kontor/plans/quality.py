@@ -241,6 +241,33 @@ def _profile_sql() -> str:
 PROFILE_RAW_TABLES_SQL = _profile_sql()
 
 
+def column_fill(raw: DataFrame, table_name: str) -> DataFrame:
+    """Rows, non-NULL values and different non-NULL values of each column.
+
+    All columns are counted together: each value of a row becomes a row of its own, and equal
+    ones are summed before they are dealt out.
+    """
+    # adding zero makes the two zeros of a floating-point column one value
+    text = lambda f: (F.col(f.name) + 0.0 if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else F.col(f.name)).cast("string")
+    values = raw.select(F.explode(F.array(*(F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in raw.schema))).alias("cell"))
+    counts = values.groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"), F.count("value").alias("distinct_values"))
+    # an empty table has columns too
+    columns = raw.sparkSession.createDataFrame([(table_name, c) for c in raw.columns], "table_name string, column_name string")
+    return columns.join(found, "column_name", "left").select("table_name", "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "filled", "distinct_values")))
+
+
+def raw_column_fill(tables: SalesTables) -> DataFrame:
+    """:func:`column_fill` of every raw extract."""
+    return reduce(DataFrame.unionByName, [column_fill(tables.raw(n), n) for n in RAW_TABLES])
+
+
+RAW_COLUMN_FILL_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, count({f.name}) AS filled, count(DISTINCT {f.name}) AS distinct_values FROM {name}"
+    for name, spec in RAW_TABLES.items() for f in spec.schema)
+
+
 def narrow_product_measures(products: DataFrame) -> DataFrame:
     """Product money measures in the source's DECIMAL(6,2); NULL where they do not fit.
 

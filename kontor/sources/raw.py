@@ -4,17 +4,16 @@ The extracts arrive either as Parquet files (one per table, with the
 source system's column names and types) or as CSV files with a header
 line.  Both are read against the declared schema of
 :mod:`kontor.schemas`, so every later step sees the same column names and
-types whatever the file format.  CSV readers in several styles are kept
-for exploration: untyped, header-named, inferred and typed.
+types whatever the file format.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kontor.schemas import RAW_TABLES, TableSpec
+from kontor.sources.csv_records import read_csv
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -51,63 +50,4 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
         # The declared schema saves inferring it from file footers; Parquet
         # columns still resolve by name, case-insensitively.
         return conform(spark.read.schema(spec.schema).parquet(path), spec)
-    return csv_struct_schema(spark, path, spec.schema)
-
-
-# CSV readers -----------------------------------------------------------------
-
-def csv_untyped(spark: SparkSession, path: str) -> DataFrame:
-    """Every line as data, in string columns ``_c0``, ``_c1``, ..."""
-    return spark.read.csv(path)
-
-
-def csv_header(spark: SparkSession, path: str) -> DataFrame:
-    """Columns named from the first line; all values as strings."""
-    return spark.read.csv(path, header=True)
-
-
-def csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Column types inferred from the data (an extra pass over the file)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
-
-
-def csv_struct_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed read; a value that does not parse becomes NULL.
-
-    The header line is skipped rather than read as a row.  Columns bind by
-    position, as Spark binds an explicit CSV schema.
-    """
-    return (spark.read.schema(schema)
-            .option("header", True).option("mode", "PERMISSIVE")
-            .csv(path))
-
-
-def csv_ddl_schema(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Typed read from a DDL string such as ``"OrderID BIGINT, Price DECIMAL(18,8)"``."""
-    return spark.read.schema(ddl).option("header", True).csv(path)
-
-
-def csv_dates(spark: SparkSession, path: str, schema: T.StructType | str,
-              fmt: str = "dd/MM/yyyy") -> DataFrame:
-    """Typed read that parses DATE columns with ``fmt`` while scanning."""
-    return (spark.read.schema(schema).option("header", True)
-            .option("dateFormat", fmt).csv(path))
-
-
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder; a partitioned folder yields its partition columns."""
-    return spark.read.parquet(path)
-
-
-def partition_scan(spark: SparkSession, path: str, column: str, value) -> DataFrame:
-    """One partition of a partitioned folder, without the partition column.
-
-    Reading the root and filtering on the partition column lets Spark prune
-    to the one directory while keeping partition discovery.
-    """
-    return spark.read.parquet(path).where(F.col(column) == F.lit(value)).drop(column)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header line (used to stage raw files)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    return conform(read_csv(spark, path), spec)

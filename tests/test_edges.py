@@ -14,6 +14,7 @@ from kontor.functions.dates import day_first_date, ytd_bounds
 from kontor.plans.marts import SalesTables
 from kontor.schemas import ORDER_LINES
 from kontor.sources import raw as R
+from kontor.sources.csv_records import write_csv
 from tests import golden
 
 
@@ -35,7 +36,7 @@ def test_csv_extract_keeps_wide_prices_and_skips_header(spark, scratch):
     rows = [(1, 1, 5, 2, D("100.50000000"), D("0.1")), (1, 2, 6, 1, D("7.25"), None)]
     df = spark.createDataFrame(rows, ORDER_LINES.schema)
     path = os.path.join(scratch, "order_lines.csv")
-    R.write_csv(df, path)
+    write_csv(df, path)
     back = R.read_raw(spark, scratch, "order_lines", fmt="csv")
     got = sorted(back.collect())
     assert len(got) == 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from kontor import jobs
@@ -86,17 +87,24 @@ def test_publish_results_stores_each_result(spark, sf0001, scratch):
         assert stored.exceptAll(direct).count() == 0
 
 
-def test_sinks_round_trip(spark, sf0001, scratch):
-    from kontor.sources import sinks
-    lines = SalesTables(spark, sf0001).processed("order_lines")
-    sinks.parquet_overwrite(lines, scratch + "/lines")
-    sinks.parquet_overwrite(lines, scratch + "/lines")
-    back = spark.read.parquet(scratch + "/lines")
-    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
-    spark.sql("CREATE DATABASE IF NOT EXISTS t7_presentation")
-    q = "SELECT 1 AS one"
-    first = sinks.rebuild_layer_table(spark, "t7_presentation", scratch + "/db", "one", q,
-                                      scratch + "/db/one").count()
-    again = sinks.rebuild_layer_table(spark, "t7_presentation", scratch + "/db", "one", q,
-                                      scratch + "/db/one")
-    assert first == again.count() == 1
+def test_readers_get_the_old_rows_until_the_new_ones_are_complete(spark, scratch):
+    lay = L.Layers(spark, scratch + "/v", prefix="t7_")
+    rows = lambda: sorted(r.n for r in lay.table("presentation", "numbers").collect())
+    lay.save(spark.range(3).toDF("n"), "presentation", "numbers")
+    lay.stage(spark.range(5).toDF("n"), "presentation", "numbers")
+    assert rows() == [0, 1, 2]
+    lay.switch("presentation", ["numbers"])
+    assert rows() == [0, 1, 2, 3, 4]
+    with pytest.raises(Exception):
+        lay.save(spark.range(9).select(F.raise_error(F.lit("made to fail")).alias("n")), "presentation", "numbers")
+    assert rows() == [0, 1, 2, 3, 4]
+    for n in (7, 2):
+        assert lay.save(spark.range(n).toDF("n"), "presentation", "numbers").count() == n == len(rows())
+
+
+def test_files_of_a_partition_follow_its_size(spark, scratch):
+    lay = L.Layers(spark, scratch + "/f", prefix="t8_")
+    df = spark.range(0, 20_000, 1, 32).select("id", (F.col("id") % 6).cast("int").alias("part"))
+    stored = lay.save(df, "processed", "spread", partition_by=["part"])
+    assert stored.columns == ["id", "part"] and stored.count() == 20_000
+    assert stored.select(F.input_file_name()).distinct().count() == 6
