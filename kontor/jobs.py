@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.plans import growth, kpis, quality, reports, shipments
+from kontor.plans import dashboard, growth, kpis, purchasing, quality, reports, shipments
 from kontor.plans.marts import SalesTables
 from kontor.plans.processed import shipping_rows_from_distinct
 
@@ -449,3 +449,25 @@ def product_abc_classes(spark, raw_dir, a_share: str = "0.8", b_share: str = "0.
 def open_order_backlog(spark, raw_dir, as_of: dt.date = dt.date(2012, 12, 31)) -> DataFrame:
     t = tables(spark, raw_dir)
     return reports.open_order_backlog(t.lines, t.headers, shipping_rows_from_distinct(t.raw("shipping")), as_of)
+
+
+# Dashboard, purchasing and arrivals ------------------------------------------------------
+
+def sales_kpi_cube(spark, raw_dir) -> DataFrame:
+    return dashboard.sales_kpi_cube(tables(spark, raw_dir))
+
+
+def products_bought_together(spark, raw_dir, min_orders: int = 5) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return purchasing.products_bought_together(t.lines, t.products, min_orders)
+
+
+def category_demand_forecast(spark, raw_dir, start: dt.date = dt.date(2012, 1, 1)) -> DataFrame:
+    t = tables(spark, raw_dir)
+    sales = t.lines.join(t.headers, "order_id").join(t.products.select("product_id", "category_id"), "product_id")
+    return purchasing.category_demand_forecast(purchasing.category_demand(sales), start)
+
+
+def late_order_report(spark, raw_dir) -> DataFrame:
+    from kontor.plans import arrivals
+    return arrivals.late_order_report(tables(spark, raw_dir).headers)

@@ -97,6 +97,10 @@ class Layers:
         writer.saveAsTable(stored)
         return self._staged(layer, table, letter, df.columns)
 
+    def append(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]) -> None:
+        """Add rows to the version of a partitioned table that readers get, as new files of their partitions."""
+        df.hint("rebalance", *partition_by).write.mode("append").format("parquet").partitionBy(*partition_by).saveAsTable(self.version(layer, table))
+
     def adopt(self, layer: str, table: str, schema: T.StructType, path: str) -> DataFrame:
         """Make the Parquet files that a stream writes to ``path`` the rows of a table."""
         self.ensure_namespaces()

@@ -53,16 +53,16 @@ class SalesTables:
     """Processed tables and marts of one folder of raw extracts, built lazily.
 
     ``fmt`` is ``"parquet"`` or ``"csv"``.  ``at`` is the load stamp of the
-    processed tables.
+    processed tables.  Raw tables in ``given`` take the place of the files.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, fmt: str = "parquet",
-                 at: dt.datetime | None = None):
+                 at: dt.datetime | None = None, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw_root = raw_root
         self.fmt = fmt
         self.at = at or P.DEFAULT_AT
-        self._raw: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = dict(given or {})
 
     # Raw and processed -----------------------------------------------------
 

@@ -27,7 +27,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
-        return v
+        return ("b", v)
     if isinstance(v, decimal.Decimal):
         return ("x", v)
     if isinstance(v, (int, float)):
