@@ -397,26 +397,29 @@ def approx_distinct_orders_by_product(spark, raw_dir) -> DataFrame:
 
 def stream_ingest_order_lines(spark, raw_dir, root: str | None = None,
                               at: dt.datetime | None = None) -> DataFrame:
-    """Stream the order-line files of ``raw_dir`` into a processed folder."""
+    """Stream the order-line files of ``raw_dir`` into the processed table ``order_lines``."""
     from kontor.session import lasting_dir
     from kontor.streaming import ingest as S
     root = root or lasting_dir(spark, "stream-lines", raw_dir)
-    q = S.ingest_order_lines_stream(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
-                                    f"{root}/order_lines", f"{root}/_checkpoint", at)
-    q.awaitTermination()
-    return S.read_ingested(spark, f"{root}/order_lines", S.LINE_COLUMNS)
+    S.ingest_order_lines_stream(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
+                                f"{root}/order_lines", f"{root}/_checkpoint", at).awaitTermination()
+    return _adopt_stream(spark, "order_lines", root)
 
 
 def stream_ingest_shipping(spark, raw_dir, root: str | None = None,
                            at: dt.datetime | None = None) -> DataFrame:
-    """Stream the shipment files of ``raw_dir`` into a processed folder."""
+    """Stream the shipment files of ``raw_dir`` into the processed table ``shipping``."""
     from kontor.session import lasting_dir
     from kontor.streaming import ingest as S
     root = root or lasting_dir(spark, "stream-shipping", raw_dir)
-    q = S.ingest_shipping_stream(spark, f"{raw_dir.rstrip('/')}/shipping*.parquet",
-                                 f"{root}/shipping", f"{root}/_checkpoint", at)
-    q.awaitTermination()
-    return S.read_ingested(spark, f"{root}/shipping", S.SHIPPING_COLUMNS)
+    S.ingest_shipping_stream(spark, f"{raw_dir.rstrip('/')}/shipping*.parquet",
+                             f"{root}/shipping", f"{root}/_checkpoint", at).awaitTermination()
+    return _adopt_stream(spark, "shipping", root)
+
+
+def _adopt_stream(spark: SparkSession, table: str, root: str) -> DataFrame:
+    from kontor.plans import layers as L
+    return L.Layers(spark, root).adopt("processed", table, L.processed_schema(spark, table), f"{root}/{table}")
 
 
 def stream_yearly_country_sales(spark, raw_dir, root: str | None = None) -> DataFrame:
@@ -427,7 +430,8 @@ def stream_yearly_country_sales(spark, raw_dir, root: str | None = None) -> Data
     q = S.start_line_sales(spark, f"{raw_dir.rstrip('/')}/order_lines*.parquet",
                            f"{root}/line_sales", f"{root}/_checkpoint")
     q.awaitTermination()
-    return S.yearly_country_sales(spark.read.parquet(f"{root}/line_sales"), tables(spark, raw_dir))
+    sales = spark.read.schema(S.LINE_SALES).parquet(f"{root}/line_sales")
+    return S.yearly_country_sales(sales, tables(spark, raw_dir))
 
 
 def shipment_lead_time(spark, raw_dir) -> DataFrame:

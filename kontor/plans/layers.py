@@ -50,6 +50,11 @@ PROCESSED_COLUMNS = {
 PARTITIONS = {"order_headers": ["fiscal_year"], "shipping": ["sh_fiscal_year"]}
 
 
+def processed_schema(spark: SparkSession, table: str) -> T.StructType:
+    """Columns and types of a processed table, whatever fills it."""
+    return P.CLEANERS[table](spark.createDataFrame([], RAW_TABLES[table].schema)).select(*PROCESSED_COLUMNS[table]).schema
+
+
 class Layers:
     """Folders and catalog names of the three layers under ``root``."""
 

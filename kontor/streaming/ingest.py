@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kontor.plans import processed as P
@@ -77,12 +78,6 @@ def ingest_shipping_stream(spark: SparkSession, source: str, target: str, checkp
                         partition_by=["sh_fiscal_year"], available_now=available_now)
 
 
-LINE_COLUMNS = ["order_id", "line_no", "product_id", "quantity", "sale_price", "discount",
-                "ingestion_date"]
-SHIPPING_COLUMNS = ["order_id", "line_no", "shipper_id", "customer_id", "product_id",
-                    "employee_id", "shipping_date", "sh_fiscal_year", "ingestion_date"]
-
-
-def read_ingested(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """The committed rows of a sink folder, in the processed column order."""
-    return spark.read.parquet(target).select(*columns)
+def read_ingested(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The committed rows of a sink folder; none before its first batch."""
+    return spark.read.schema(schema).parquet(target).select(*schema.names)

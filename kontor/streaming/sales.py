@@ -18,10 +18,14 @@ from kontor.sources.raw import conform
 from kontor.streaming.ingest import read_stream, start_ingest
 
 
+#: Columns of the stored line sales.
+LINE_SALES = "order_id long, sales decimal(29, 8)"
+
+
 def line_sales_stream(raw_lines: DataFrame) -> DataFrame:
     """Order and sales of every streamed line, repeats once."""
     lines = conform(raw_lines, ORDER_LINES).dropDuplicates(list(ORDER_LINES.key))
-    return lines.select(F.col("OrderID").alias("order_id"), (F.col("Quantity") * F.col("UnitPrice")).alias("sales"))
+    return lines.select(F.col("OrderID").alias("order_id"), (F.col("Quantity") * F.col("UnitPrice")).cast("decimal(29, 8)").alias("sales"))
 
 
 def start_line_sales(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from kontor import jobs
 from kontor.plans import processed as P
+from kontor.plans.layers import processed_schema
+from kontor.schemas import RAW_TABLES
 from kontor.streaming import ingest as S
 from kontor.streaming import sales as SS
 from tests.compare import assert_same
@@ -51,7 +53,7 @@ def test_order_lines_stream_resumes(spark, odd_dir, scratch):
     first = spark.read.parquet(target).count()
     _arrive(files[1:], source, "order_lines")
     S.ingest_order_lines_stream(spark, source, target, ckpt, max_files=1).awaitTermination()
-    out = S.read_ingested(spark, target, S.LINE_COLUMNS)
+    out = S.read_ingested(spark, target, processed_schema(spark, "order_lines"))
     assert 0 < first < out.count()
     assert_same(out, P.INGEST_ORDER_LINES_SQL, odd_dir)
 
@@ -64,7 +66,7 @@ def test_shipping_stream_resumes(spark, odd_dir, scratch):
     S.ingest_shipping_stream(spark, source, target, ckpt).awaitTermination()
     _arrive(files[2:], source, "shipping")
     S.ingest_shipping_stream(spark, source, target, ckpt).awaitTermination()
-    assert_same(S.read_ingested(spark, target, S.SHIPPING_COLUMNS), P.INGEST_SHIPPING_SQL, odd_dir)
+    assert_same(S.read_ingested(spark, target, processed_schema(spark, "shipping")), P.INGEST_SHIPPING_SQL, odd_dir)
 
 
 def test_yearly_country_sales_resume_and_wait_for_headers(spark, odd_dir, scratch):
@@ -82,3 +84,25 @@ def test_yearly_country_sales_resume_and_wait_for_headers(spark, odd_dir, scratc
     both = jobs.stream_yearly_country_sales(spark, raw)
     assert 0 < first < both.agg(F.sum("sales")).first()[0]
     assert_same(both, SS.STREAM_YEARLY_COUNTRY_SALES_SQL, odd_dir)
+
+
+def test_streams_fill_the_tables_of_the_batch_jobs(spark, odd_dir, scratch):
+    """Also after a stop and a restart with more files."""
+    for table, job, sql in (("order_lines", jobs.stream_ingest_order_lines, P.INGEST_ORDER_LINES_SQL),
+                            ("shipping", jobs.stream_ingest_shipping, P.INGEST_SHIPPING_SQL)):
+        files = _stage_files(spark, os.path.join(odd_dir, f"{table}.parquet"), os.path.join(scratch, f"staged-{table}"), table)
+        raw = os.path.join(scratch, f"raw-{table}")
+        _arrive(files[:1], raw, table)
+        first = job(spark, raw, f"{scratch}/{table}").count()
+        assert first == spark.table(f"processed.{table}").count() > 0
+        _arrive(files[1:], raw, table)
+        job(spark, raw, f"{scratch}/{table}")
+        assert_same(spark.table(f"processed.{table}"), sql, odd_dir)
+
+
+def test_empty_extracts_give_empty_tables(spark, scratch):
+    for table, spec in RAW_TABLES.items():
+        spark.createDataFrame([], spec.schema).coalesce(1).write.parquet(f"{scratch}/raw/{table}.parquet")
+    assert jobs.stream_ingest_shipping(spark, f"{scratch}/raw").count() == 0
+    assert jobs.stream_ingest_order_lines(spark, f"{scratch}/raw").count() == 0
+    assert jobs.stream_yearly_country_sales(spark, f"{scratch}/raw").count() == 0
