@@ -12,17 +12,20 @@ holds several shingles, so a passage that many texts share does not bring them t
 keeps, in each node, the bitmaps combined by OR and the range of set sizes.  Two trees (or one
 twice) are walked together; a pair of nodes is dropped when even their largest possible overlap
 is too small, or when all their texts are connected already.  What remains is compared exactly.
-A large family is split into groups of a fixed size, and each task takes a pair of groups.
+A large family is first split by set sizes, into bands so wide that similar sets lie in the same or
+in neighbouring ones.  Bands are split into groups of a fixed number of texts, and each task takes a
+pair of groups from such bands; no text is sent to the others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.llm.components import connected_components
@@ -249,10 +252,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, group_texts:
     texts = signed.where("n_shingles > 0 and doc_id is not null").groupBy("name", "name2").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"))
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    nodes = texts.select(F.col("node").alias("doc_id"), "name", "name2")
+    nodes = texts.select(F.col("node").alias("doc_id"), "name", "name2", "n_shingles")
     shingles = texts.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     met = connected_components(_meetings(docs, words, percent / 100, 1 + shingles // SHARD_SHINGLES, _common(docs, words, texts.count())))
-    families = met.withColumnRenamed("node", "name").join(nodes, "name").select(F.col("doc_id").alias("node"), "component")
+    families = met.withColumnRenamed("node", "name").join(nodes, "name").select(F.col("doc_id").alias("node"), "component", "n_shingles")
     links = _family_links(docs, families, nodes, words, percent, group_texts)
     links.write.parquet(f"{folder}/links")
     found = connected_components(spark.read.parquet(f"{folder}/links"))
@@ -290,7 +293,7 @@ def _meetings(docs: DataFrame, words: int, similarity: float, shards: int, commo
             names = np.repeat(np.fromiter(parts, np.int64, len(parts)), [len(k) for k in parts.values()])
             keys, names, pairs = _meet(np.concatenate(list(parts.values())), names)
             shard = (mix(keys) % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
+            order = np.lexsort((names, shard))  # equal names side by side take little room
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             rows = [(s, keys[order[a:b]].tobytes(), names[order[a:b]].tobytes(), b"") for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             if len(pairs):
@@ -321,9 +324,7 @@ def _meet(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _family_links(docs: DataFrame, families: DataFrame, nodes: DataFrame, words: int, percent: int, group_texts: int) -> DataFrame:
     """Links within families, found by walking signature trees in tasks of bounded size."""
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / group_texts).cast("int").alias("groups"))
-    group = F.pmod(F.xxhash64("node"), F.col("groups")).cast("int")
-    members = families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), group.alias("own"), "groups")
+    members = _grouped(families, percent / 100, group_texts)
     texts = docs.join(members, "doc_id").join(nodes.select("doc_id", "name"), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -331,16 +332,17 @@ def _family_links(docs: DataFrame, families: DataFrame, nodes: DataFrame, words:
             found = list(shingle_sets(batch.column("text"), words))
             # another text under the same doc_id is not the one that the family has
             right = [i for i, (s, name) in enumerate(zip(found, batch.column("name").to_pylist())) if _set_name(s)[0] == name]
-            kept = batch.select(["doc_id", "family", "own", "groups"]).take(pa.array(right, pa.int64()))
+            kept = batch.select(["doc_id", "family", "own", "pairs"]).take(pa.array(right, pa.int64()))
             data = pa.array([found[i].tobytes() for i in right], pa.binary())
             yield pa.RecordBatch.from_arrays([*kept.columns, data], [*kept.schema.names, "shingles"])
 
-    texts = texts.mapInArrow(sets, "doc_id long, family long, own int, groups int, shingles binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("other")
-    pairs = texts.select("doc_id", "family", "own", "shingles", other).select(
+    texts = texts.mapInArrow(sets, "doc_id long, family long, own long, pairs array<long>, shingles binary")
+    pairs = texts.select("doc_id", "family", "own", "shingles", F.explode("pairs").alias("other")).select(
         "doc_id", "family", "own", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def walk(table: pa.Table) -> pa.Table:
+        if table["low"][0] != table["high"][0] and len(table["own"].unique()) == 1:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})  # the other group is empty
         table = table.sort_by([("own", "ascending"), ("doc_id", "ascending")])
         ids, own = table.column("doc_id").to_numpy(), table.column("own").to_numpy()
         once = np.concatenate(([True], ids[1:] != ids[:-1]))
@@ -356,6 +358,24 @@ def _family_links(docs: DataFrame, families: DataFrame, nodes: DataFrame, words:
     return pairs.groupBy("family", "low", "high").applyInArrow(walk, "a long, b long")
 
 
+def _grouped(families: DataFrame, similarity: float, group_texts: int) -> DataFrame:
+    """The group of each text (``node``) and the groups that may hold similar ones.
+
+    Returns doc_id, family, own and pairs.  A group's number is that of its band and its place in it.
+    """
+    # a little wider than needed, so that rounding never parts similar sets by two bands
+    width = math.log(1.0001 / similarity)
+    family = families.groupBy("component").agg((F.count("*") > group_texts).alias("large"))
+    banded = families.join(family, "component").withColumn("band", F.when(F.col("large"), F.floor(F.log("n_shingles") / width)).otherwise(0).cast("long"))
+    bands = banded.groupBy("component", "band").agg(F.ceil(F.count("*") / group_texts).cast("long").alias("groups"))
+    along = Window.partitionBy("component").orderBy("band").rangeBetween(-1, 1)
+    near = bands.withColumn("near", F.collect_list(F.struct("band", "groups")).over(along))
+    number = lambda band, place: band * F.lit(1 << 32) + place
+    pairs = F.flatten(F.transform("near", lambda b: F.transform(F.sequence(F.lit(0).cast("long"), b["groups"] - 1), lambda place: number(b["band"], place))))
+    return banded.join(near, ["component", "band"]).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"), number(F.col("band"), F.pmod(F.xxhash64("node"), "groups")).alias("own"), pairs.alias("pairs"))
+
+
 def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near-duplicates, with all columns.
 
