@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kontor.llm.text_bytes import mix, segment_hashes, texts_in_slices, word_spans
+from kontor.llm.text_bytes import map_rows, mix, segment_hashes, texts_in_slices, word_spans
 from kontor.llm.word_model import fold
 
 UNKNOWN = "und"
@@ -190,7 +190,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best, share = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best], pa.string()), pa.array(share)], schema.names)
 
-    labelled = docs.mapInArrow(label, schema)
+    labelled = map_rows(docs, label, schema)
     spelled = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return labelled.withColumns({"lang_pred": F.when(spelled, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(spelled, F.col("score")).otherwise(0.0)})
 

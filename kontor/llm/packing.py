@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kontor.llm.text_bytes import map_rows
 from kontor.llm.token_ids import token_ids, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
@@ -102,12 +103,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES, in_order: int = 0) -> DataFrame:
     """Give each piece (a row with a ``length`` from 1 to ``capacity``) its place in a sequence.
 
     Adds sequence_id and offset, replacing columns of these names.  A sequence is filled from
     offset 0 without gaps.  Pieces are dealt to tasks and ordered by their hash, so a repeated
     task gives the same places; equal rows are interchangeable.
+
+    With ``in_order`` the pieces stay where they are, and only so many at a time are sorted by length.
+    If they come sorted into ranges, so do their sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
     keys = [c for c in ("doc_id", "piece", "length", "ids_crc32") if c in pieces.columns]
@@ -120,13 +124,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OP
         bins = OpenSequences(capacity, most_open)
         for batch in batches:
             lengths = batch.column("length").to_numpy()
-            order = np.argsort(-lengths, kind="stable")  # the small ones of a batch fill the gaps
+            # the small ones of a batch fill the gaps
+            order = np.lexsort((-lengths, np.arange(len(lengths)) // (in_order or len(lengths) or 1)))
             places = np.empty((len(lengths), 2), np.int64)
             places[order] = [bins.place(n) for n in lengths[order].tolist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places[:, 0] + first), pa.array(places[:, 1])], schema.names)
 
-    dealt = pieces.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(F.xxhash64(*keys), *keys)
-    return dealt.mapInArrow(place, schema)
+    if not in_order:
+        pieces = pieces.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(F.xxhash64(*keys), *keys)
+    return map_rows(pieces, place, schema)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

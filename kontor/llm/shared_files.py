@@ -33,6 +33,13 @@ def written_whole(folder: str, name: str) -> Iterator:
     store.move(draft, f"{root}/{name}")
 
 
+def remove_folder(folder: str) -> None:
+    """Remove a folder that this run has made, if it is there."""
+    store, root = _opened(folder)
+    if store.get_file_info(root).type == fs.FileType.Directory:
+        store.delete_dir(root)
+
+
 @contextmanager
 def opened(path: str) -> Iterator:
     """A seekable input file."""

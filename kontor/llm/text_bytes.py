@@ -6,11 +6,13 @@ hashing them are a few numpy passes over all rows at once, with no Python object
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; the working arrays take about 60 times as much.
 SLICE_BYTES = 1 << 20
@@ -22,6 +24,12 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 
 
+def map_rows(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
+    """``mapInArrow`` for tables whose column names may hold dots."""
+    names = df.columns
+    return df.toDF(*(f"column{i}" for i in range(len(names)))).mapInArrow(lambda batches: function(b.rename_columns(names) for b in batches), schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that close inputs give unrelated outputs (splitmix64)."""
     x = np.asarray(x, np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kontor.llm.text_bytes import map_rows
+
 #: An entry c becomes the whole number floor(STEPS * c) + SHIFT.
 STEPS, SHIFT = 1024, 100_000
 #: Entries beyond this have no exact whole number and count as not finite.
@@ -187,7 +189,7 @@ def whiten(table: DataFrame, column: str = "embedding", carry: list[str] | None
                 pa.array(fitted.whitened(centred).ravel(), from_pandas=True), pa.array(np.tile(explained, n), from_pandas=True),
                 pa.array([error] * (n * k), pa.float64())], [*carry, *added.names])
 
-    return table.select(F.col(f"`{column}`").alias("_vector"), *(F.col(f"`{c}`") for c in carry)).mapInArrow(rows, schema)
+    return map_rows(table.select(F.col(f"`{column}`").alias("_vector"), *(F.col(f"`{c}`") for c in carry)), rows, schema)
 
 
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ def test_covariance_is_exact_and_components_are_white(spark):
 
 @pytest.mark.parametrize("scale", [1.0, 1e9])
 def test_large_entries_and_directions_without_variance(spark, scale):
-    rows = [(i, [scale * (i % 3), scale, -2 * scale * (i % 3)]) for i in range(9)]
-    got = whiten(spark.createDataFrame(rows, "vec_id long, v array<double>"), column="v").toPandas().set_index(["vec_id", "component"])
+    rows = [(i, [scale * (i % 3), scale, -2 * scale * (i % 3)], "x") for i in range(9)]
+    got = whiten(spark.createDataFrame(rows, "vec_id long, v array<double>, `a.b` string"), column="v").toPandas().set_index(["vec_id", "component"])
     assert len(got) == 27 and got.identity_error.max() < 1e-9
     assert np.allclose(got.whitened.xs(1, level=1).abs(), [abs((i % 3) - 1) / (2 / 3) ** 0.5 for i in range(9)])
     assert got.whitened.xs(3, level=1).isna().all() and np.allclose(got.explained.xs(1, level=1), 1)
