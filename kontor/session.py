@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,13 +76,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Lists that note the folders given out by :func:`shared_dir`; see :func:`noted_folders`.
+_notes: list[list[str]] = []
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint root.
 
     The folder is not created here; Spark writers create it.  Each call
     gives a different path, so concurrent jobs never collide.
     """
-    return f"{checkpoint_root(spark)}/kontor/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/kontor/{purpose}-{uuid.uuid4().hex[:12]}"
+    for note in _notes:
+        note.append(folder)
+    return folder
+
+
+@contextmanager
+def noted_folders() -> Iterator[list[str]]:
+    """The shared folders that are given out meanwhile, so that their user can remove them."""
+    note: list[str] = []
+    _notes.append(note)
+    try:
+        yield note
+    finally:
+        _notes[:] = [other for other in _notes if other is not note]
 
 
 def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
