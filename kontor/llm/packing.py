@@ -99,6 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
                     edges = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
                     columns.append(pa.ListArray.from_arrays(edges, np.concatenate(parts).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
+        encoder.rest()
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 

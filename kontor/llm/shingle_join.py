@@ -304,7 +304,7 @@ def _meetings(docs: DataFrame, words: int, similarity: float, shards: int, commo
 
     def meet(table: pa.Table) -> pa.Table:
         parts, names, pairs = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("parts", "names", "pairs"))
-        pairs = np.concatenate([pairs.reshape(-1, 2), _meet(parts, names)[2]])
+        pairs = _forest(np.concatenate([pairs.reshape(-1, 2), _meet(parts, names)[2]]))
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     dealt = docs.mapInArrow(deal, "shard long, parts binary, names binary, pairs binary")
@@ -312,14 +312,29 @@ def _meetings(docs: DataFrame, words: int, similarity: float, shards: int, commo
 
 
 def _meet(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different keys with the smallest name of each, and the pairs of that name with the others."""
+    """The different keys with the smallest name of each, and pairs that connect the names of each key."""
     order = np.lexsort((names, keys))
     keys, names = keys[order], names[order]
     new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
     first = np.flatnonzero(new)
     head = np.repeat(names[first], np.diff(np.append(first, len(keys))))
-    pairs = np.stack([names, head], 1)[names != head]
-    return keys[first], names[first], np.unique(pairs, axis=0) if len(pairs) else pairs
+    return keys[first], names[first], _forest(np.stack([names, head], 1)[names != head])
+
+
+def _forest(pairs: np.ndarray) -> np.ndarray:
+    """The fewest pairs that connect the same names: each name with the first of its group."""
+    if not len(pairs):
+        return pairs
+    names, ends = np.unique(pairs, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root, before = np.arange(len(names)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        low = np.minimum(before[a], before[b])
+        for end in (a, b):
+            np.minimum.at(root, before[end], low)
+        root = root[root]
+    return np.stack([names, names[root]], 1)[names != names[root]]
 
 
 def _family_links(docs: DataFrame, families: DataFrame, nodes: DataFrame, words: int, percent: int, group_texts: int) -> DataFrame:

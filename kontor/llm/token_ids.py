@@ -77,6 +77,10 @@ class TokenIds:
             ids, counts = self._encode(text, offsets)
             yield row, end, ids, np.concatenate(([0], np.cumsum(counts)))
 
+    def rest(self) -> None:
+        """Give back the memory of pieces at the end of a task: a worker may do other work next."""
+        self._forget()
+
     def _added_tokens(self, raw: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         """Places of added tokens; one that begins in a text and ends in the next is none."""
         if not any(token in raw for token in self._added):
@@ -131,7 +135,7 @@ class TokenIds:
 
 @lru_cache(maxsize=1)
 def token_ids(path: str) -> TokenIds:
-    """The encoder of this Python worker; later tasks of the worker find its memory filled."""
+    """The encoder of this Python worker, loaded once."""
     return TokenIds(path)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from kontor.llm.components import connected_components
-from kontor.llm.shingle_join import near_documents, near_groups
+from kontor.llm.shingle_join import _forest, near_documents, near_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -73,3 +74,13 @@ def test_components(spark):
     want = groups({n for e in edges for n in e if e[0] != e[1]}, [e for e in edges if e[0] != e[1]])
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(got) == len(want) and {r.node: r.component for r in got} == want
+
+
+def test_forest_connects_the_same_names_with_fewest_pairs():
+    rng = np.random.default_rng(1)
+    pairs = np.concatenate([rng.integers(-900, 900, (700, 2)), [[i, i + 1] for i in range(2000, 2400)]])
+    found = _forest(pairs[pairs[:, 0] != pairs[:, 1]])
+    nodes = set(pairs[pairs[:, 0] != pairs[:, 1]].ravel().tolist())
+    want = groups(nodes, pairs.tolist())
+    assert groups(nodes, found.tolist()) == want and len(found) == len(nodes) - len(set(want.values()))
+    assert len(_forest(np.zeros((0, 2), np.int64))) == 0
