@@ -240,54 +240,26 @@ class ProcessedTables(SalesTables):
 MARTS = ("line_product", "line_customer", "sales_wide", "on_order")
 
 
+def _mart(tables: SalesTables, name: str, at: dt.datetime | None = None) -> DataFrame:
+    return build_on_order(tables.sales_wide, at or tables.at) if name == "on_order" else getattr(tables, name)
+
+
 def build_mart(tables: SalesTables, name: str, layers: Layers,
                at: dt.datetime | None = None) -> DataFrame:
     """Store one mart as a presentation table; returns the stored rows."""
-    df = {"line_product": lambda: tables.line_product,
-          "line_customer": lambda: tables.line_customer,
-          "sales_wide": lambda: tables.sales_wide,
-          "on_order": lambda: build_on_order(tables.sales_wide, at or tables.at)}[name]()
-    return layers.save(df, "presentation", name)
-
+    return layers.save(_mart(tables, name, at), "presentation", name)
 
-class StoredMarts(SalesTables):
-    """Business results read from stored marts, so each join runs once."""
 
-    def __init__(self, spark: SparkSession, layers: Layers, source: SalesTables):
-        super().__init__(spark, layers.root, at=source.at)
-        self.layers = layers
-        self.source = source
+class StoredMarts:
+    """Stored marts and the tables they come from, so that each join runs once for all results."""
 
-    @property
-    def line_product(self) -> DataFrame:
-        return self.layers.table("presentation", "line_product")
+    def __init__(self, source: SalesTables, marts: dict[str, DataFrame]):
+        self.lines, self.products, self.divisions, self.categories = source.lines, source.products, source.divisions, source.categories
+        self.line_product, self.line_customer, self.sales_wide = (marts[name] for name in MARTS[:3])
+        self._on_order = marts["on_order"]
 
-    @property
-    def line_customer(self) -> DataFrame:
-        return self.layers.table("presentation", "line_customer")
-
-    @property
-    def sales_wide(self) -> DataFrame:
-        return self.layers.table("presentation", "sales_wide")
-
-    def on_order(self, at=None) -> DataFrame:
-        return self.layers.table("presentation", "on_order")
-
-    @property
-    def lines(self) -> DataFrame:
-        return self.source.lines
-
-    @property
-    def products(self) -> DataFrame:
-        return self.source.products
-
-    @property
-    def divisions(self) -> DataFrame:
-        return self.source.divisions
-
-    @property
-    def categories(self) -> DataFrame:
-        return self.source.categories
+    def on_order(self) -> DataFrame:
+        return self._on_order
 
 
 #: Results published for dashboards, with default parameters.
@@ -319,22 +291,24 @@ def _count_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def publish_results(tables: SalesTables, layers: Layers) -> DataFrame:
+def publish_results(tables: SalesTables, layers: Layers, results: dict[str, Callable] = PUBLISHED) -> DataFrame:
     """Store each business result as a presentation table named after it.
 
-    Readers get the new tables when all of them are written.  The marts behind
-    the results are stored first, so that each join runs once.  Returns one row
-    per table with the number of rows stored, counted from the stored table.
+    Readers get the new tables when all of them are written, and keep the old
+    ones if one fails.  The marts behind the results are stored first, so that
+    each join runs once.  Returns one row per table with the number of rows
+    stored, counted from the stored table.
     """
-    for mart in MARTS:
-        build_mart(tables, mart, layers)
-    return _count_rows(tables.spark, _publish(StoredMarts(tables.spark, layers, tables), layers))
+    return _count_rows(tables.spark, _publish(tables, layers, None, results)[len(MARTS):])
 
 
-def _publish(marts: SalesTables, layers: Layers) -> list[tuple[str, int]]:
-    counts = [(name, layers.stage(build(marts), "presentation", name).count()) for name, build in PUBLISHED.items()]
-    layers.switch("presentation", list(PUBLISHED))
-    return counts
+def _publish(tables: SalesTables, layers: Layers, at: dt.datetime | None = None, results: dict[str, Callable] = PUBLISHED) -> list[tuple[str, int]]:
+    """Store marts and results, then let readers get them all; returns their rows' numbers."""
+    marts = {name: layers.stage(_mart(tables, name, at), "presentation", name) for name in MARTS}
+    source = StoredMarts(tables, marts)
+    stored = marts | {name: layers.stage(build(source), "presentation", name) for name, build in results.items()}
+    layers.switch("presentation", list(stored))
+    return [(name, rows.count()) for name, rows in stored.items()]
 
 
 def refresh_all_layers(spark: SparkSession, raw_dir: str, layers: Layers,
@@ -348,12 +322,7 @@ def refresh_all_layers(spark: SparkSession, raw_dir: str, layers: Layers,
     layers.ensure_namespaces()
     stored = ingest_all(SalesTables(spark, raw_dir, fmt=fmt, at=at), layers)
     written: list[tuple[str, str, int]] = [("processed", name, rows.count()) for name, rows in stored.items()]
-    source = ProcessedTables(spark, layers, at=at)
-    for mart in MARTS:
-        stored = build_mart(source, mart, layers, at)
-        written.append(("presentation", mart, stored.count()))
-    marts = StoredMarts(spark, layers, source)
-    written += [("presentation", *counted) for counted in _publish(marts, layers)]
+    written += [("presentation", *counted) for counted in _publish(ProcessedTables(spark, layers, at=at), layers, at)]
     return _count_rows(spark, written)
 
 
