@@ -132,16 +132,24 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     """Fit a model on a bounded sample of documents with ``text`` and ``lang``.
 
     Of each language those with the smallest hashes are taken, and a run of words from a place in
-    them that the hash fixes.  Rows without text or language teach nothing.
+    them that the hash fixes.  Rows without text or language teach nothing.  Hashes are first
+    counted by their number of binary digits; few rows of a language have so few digits that they
+    can be among the smallest, and only these meet in one task.
     """
-    key = F.xxhash64("doc_id", "lang")
-    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text", key.alias("key"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = known.select("lang", "key").withColumn("turn", turn).where(F.col("turn") <= SAMPLE_DOCUMENTS).select("lang", "key").distinct()
+    key = F.xxhash64("doc_id", "lang").bitwiseAND(F.lit((1 << 63) - 1))
+    digits = F.length(F.bin("key"))
+    known = docs.where("lang is not null and text is not null").select("lang", "text", key.alias("key"))
+    sizes = known.groupBy("lang", digits.alias("digits")).agg(F.approx_count_distinct("key").alias("n"))
+    below = F.sum("n").over(Window.partitionBy("lang").orderBy("digits"))
+    enough = F.when(F.col("below") >= 2 * SAMPLE_DOCUMENTS, F.col("digits"))  # twice, as the counts are estimates
+    bounds = sizes.withColumn("below", below).groupBy("lang").agg(F.coalesce(F.min(enough), F.lit(63)).alias("most"))
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     start = F.pmod("key", F.greatest(F.lit(1), F.size("words") - SAMPLE_WORDS)).cast("int") + 1
-    sample = known.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "key", words.alias("words"))
-    return fit([(r.lang, r.run) for r in sample.select("lang", F.concat_ws(" ", F.slice("words", start, SAMPLE_WORDS)).alias("run")).toLocalIterator()])
+    near = known.join(F.broadcast(bounds), "lang").where(digits <= F.col("most")).select("lang", "key", words.alias("words"))
+    runs = near.select("lang", "key", F.concat_ws(" ", F.slice("words", start, SAMPLE_WORDS)).alias("run")).distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key", "run"))
+    sample = runs.withColumn("turn", turn).where(F.col("turn") <= SAMPLE_DOCUMENTS)
+    return fit([(r.lang, r.run) for r in sample.select("lang", "run").toLocalIterator()])
 
 
 def _languages(column: pa.Array, model: LanguageModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
