@@ -10,7 +10,7 @@ longest of a batch are placed first.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ OPEN_SEQUENCES = 4096
 #: Sequence numbers of one task; tasks count from multiples of it.
 _TASK_SHIFT = 36
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class OpenSequences:
     """The open sequences of one task."""
@@ -71,12 +73,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     numbers) and, unless switched off, ids.  A null text is an empty one: its only id is the
     end id.  Repeated rows give repeated pieces.  Other columns are left out.
     """
-    schema = T.StructType([
+    schema = _piece_schema(docs, with_ids)
+    return docs.select("doc_id", "text").mapInArrow(_cutter(schema.names, tokenizer, capacity, end_id), schema)
+
+
+def _piece_schema(docs: DataFrame, with_ids: bool) -> T.StructType:
+    return T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("piece", T.IntegerType()),
         T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
         T.StructField("ids_crc32", T.LongType()),
         *([T.StructField("ids", T.ArrayType(T.IntegerType()))] if with_ids else [])])
 
+
+def _cutter(names: list[str], tokenizer: str, capacity: int, end_id: int) -> Step:
+    """Turns batches of documents into batches of pieces with the columns ``names``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_ids(tokenizer)
         end = np.array([end_id], "<u4")
@@ -95,13 +105,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
                 sizes = np.fromiter(map(len, parts), np.int64, len(parts))
                 columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
                            pa.array(starts, pa.int64()), pa.array(sizes), pa.array(crcs, pa.int64())]
-                if with_ids:
+                if "ids" in names:
                     edges = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
                     columns.append(pa.ListArray.from_arrays(edges, np.concatenate(parts).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
+                yield pa.RecordBatch.from_arrays(columns, names)
         encoder.rest()
 
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return cut
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES, in_order: int = 0) -> DataFrame:
@@ -116,8 +126,30 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OP
     """
     pieces = pieces.drop("sequence_id", "offset")
     keys = [c for c in ("doc_id", "piece", "length", "ids_crc32") if c in pieces.columns]
-    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    schema = _placed_schema(pieces.schema)
+    if not in_order:
+        pieces = pieces.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(F.xxhash64(*keys), *keys)
+    return map_rows(pieces, _placer(schema.names, capacity, most_open, in_order), schema)
+
+
+def pack_in_order(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0,
+                  most_open: int = OPEN_SEQUENCES, in_order: int = OPEN_SEQUENCES) -> DataFrame:
+    """Cut documents as :func:`token_pieces` does and :func:`pack` the pieces with ids where they are.
 
+    One Python worker does both, so token ids are handed over once.
+    """
+    pieces = _piece_schema(docs, with_ids=True)
+    schema = _placed_schema(pieces)
+    cut, place = _cutter(pieces.names, tokenizer, capacity, end_id), _placer(schema.names, capacity, most_open, in_order)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: place(cut(batches)), schema)
+
+
+def _placed_schema(pieces: T.StructType) -> T.StructType:
+    return T.StructType([*pieces, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+
+
+def _placer(names: list[str], capacity: int, most_open: int, in_order: int) -> Step:
+    """Adds sequences and offsets to batches of pieces."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -129,11 +161,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OP
             order = np.lexsort((-lengths, np.arange(len(lengths)) // (in_order or len(lengths) or 1)))
             places = np.empty((len(lengths), 2), np.int64)
             places[order] = [bins.place(n) for n in lengths[order].tolist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places[:, 0] + first), pa.array(places[:, 1])], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places[:, 0] + first), pa.array(places[:, 1])], names)
 
-    if not in_order:
-        pieces = pieces.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(F.xxhash64(*keys), *keys)
-    return map_rows(pieces, place, schema)
+    return place
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

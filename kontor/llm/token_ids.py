@@ -78,8 +78,10 @@ class TokenIds:
             yield row, end, ids, np.concatenate(([0], np.cumsum(counts)))
 
     def rest(self) -> None:
-        """Give back the memory of pieces at the end of a task: a worker may do other work next."""
+        """Give memory back to the system at the end of a task: a worker may do other work next."""
         self._forget()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     def _added_tokens(self, raw: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         """Places of added tokens; one that begins in a text and ends in the next is none."""
