@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.plans import dashboard, growth, kpis, purchasing, quality, reports, shipments
+from kontor.plans import dashboard, growth, kpis, margins, purchasing, quality, reports, shipments
 from kontor.plans.marts import SalesTables
 from kontor.plans.processed import shipping_rows_from_distinct
 
@@ -475,3 +475,20 @@ def category_demand_forecast(spark, raw_dir, start: dt.date = dt.date(2012, 1, 1
 def late_order_report(spark, raw_dir) -> DataFrame:
     from kontor.plans import arrivals
     return arrivals.late_order_report(tables(spark, raw_dir).headers)
+
+
+# Drivers of sales and margin ----------------------------------------------------------------
+
+def price_to_margin_bridge(spark, raw_dir) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return margins.price_to_margin_bridge(t.processed("order_lines"), t.orders, t.products)
+
+
+def sales_change_drivers(spark, raw_dir, previous: int = 2010, current: int = 2011) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return margins.sales_change_drivers(t.lines, t.orders, t.products, previous, current)
+
+
+def stock_cover_report(spark, raw_dir, as_of: dt.date = dt.date(2012, 12, 31)) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return purchasing.stock_cover_report(t.lines, t.headers, t.products, as_of)
