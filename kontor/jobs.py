@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.plans import dashboard, growth, kpis, margins, purchasing, quality, reports, shipments
+from kontor.plans import dashboard, growth, kpis, margins, purchasing, quality, reports, retention, shipments
 from kontor.plans.marts import SalesTables
 from kontor.plans.processed import shipping_rows_from_distinct
 
@@ -492,3 +492,7 @@ def sales_change_drivers(spark, raw_dir, previous: int = 2010, current: int = 20
 def stock_cover_report(spark, raw_dir, as_of: dt.date = dt.date(2012, 12, 31)) -> DataFrame:
     t = tables(spark, raw_dir)
     return purchasing.stock_cover_report(t.lines, t.headers, t.products, as_of)
+
+
+def customer_reorder_chance(spark, raw_dir, as_of: dt.date = dt.date(2012, 7, 1), days: int = 90) -> DataFrame:
+    return retention.customer_reorder_chance(tables(spark, raw_dir).headers, as_of, days)
