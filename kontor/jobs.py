@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.plans import dashboard, growth, kpis, margins, purchasing, quality, reports, retention, shipments
+from kontor.plans import companies, dashboard, growth, kpis, margins, purchasing, quality, reports, retention, shipments
 from kontor.plans.marts import SalesTables
 from kontor.plans.processed import shipping_rows_from_distinct
 
@@ -496,3 +496,7 @@ def stock_cover_report(spark, raw_dir, as_of: dt.date = dt.date(2012, 12, 31)) -
 
 def customer_reorder_chance(spark, raw_dir, as_of: dt.date = dt.date(2012, 7, 1), days: int = 90) -> DataFrame:
     return retention.customer_reorder_chance(tables(spark, raw_dir).headers, as_of, days)
+
+
+def unify_customers(spark, raw_dir) -> DataFrame:
+    return companies.unify_customers(tables(spark, raw_dir).raw("customers"))
