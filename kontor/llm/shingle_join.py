@@ -75,8 +75,8 @@ def _set_name(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _spare(differing: int) -> int:
-    """Parts beyond the needed number, so that a text may have as many empty ones."""
-    return 2 + differing // 10
+    """Parts beyond the needed number, so that a text may leave out as many of its smallest ones."""
+    return 2 + differing // 4
 
 
 @lru_cache(maxsize=None)
@@ -101,6 +101,11 @@ def part_keys(shingles: np.ndarray, similarity: float, common: np.ndarray = np.z
 
     Sets meet in the size class of the larger, so a set also takes part in the next class when a
     similar set may belong there.
+
+    Parts of one or two shingles are equal by chance in many texts, the more the more texts there are,
+    and would tie them all into one family.  Similar sets have one part more in common than there
+    are spare ones, so each set leaves out its smallest parts, as many as are spare: the largest
+    common one stays in both.
     """
     n, keys, own = len(shingles), [], 0
     rare = shingles
@@ -122,11 +127,9 @@ def part_keys(shingles: np.ndarray, similarity: float, common: np.ndarray = np.z
             at = np.concatenate(([0], np.searchsorted(values, edges), [len(values)]))
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values))))
             part = sums[at[1:]] - sums[at[:-1]]
-            full = at[1:] > at[:-1]
-            if (~full).sum() > spare:  # so few shingles per part that the common part may be an empty one
-                full[:] = True
             places = np.arange(len(part)).astype(np.uint64) + np.uint64(c << 40 | kind << 39)
-            keys.append(mix(part + mix(places))[full])
+            named = mix(part + mix(places))
+            keys.append(named[np.lexsort((named, np.diff(at)))[spare:]])  # equal parts have the same rank in all sets
     return np.concatenate(keys).astype(np.int64)
 
 

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from kontor.llm.shingle_join import _forest, near_documents, near_groups
+from kontor.llm.shingle_join import _forest, near_documents, near_groups, part_keys
 from kontor.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +55,17 @@ def test_groups_equal_all_pairs(spark, odd_rows, words, percent, group):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in range(len(texts))}
 
 
+def test_chance_brings_few_texts_together():
+    rng = np.random.default_rng(1)
+    shingles = np.unique(rng.integers(0, 1 << 64, 200000, np.uint64))
+    sets = [np.sort(rng.choice(shingles, 120, replace=False)) for _ in range(1000)]
+    keys, texts = np.unique(np.concatenate([np.unique(part_keys(s, 0.8)) for s in sets]), return_counts=True)
+    assert (texts > 1).sum() < 200  # no two of the sets are similar
+    for s in sets[:200]:
+        near = np.sort(np.append(s[rng.permutation(120)[:108]], rng.integers(0, 1 << 64, 12, np.uint64)))
+        assert np.intersect1d(part_keys(s, 0.8), part_keys(near, 0.8)).size
+
+
 def test_very_short_texts_alone_in_a_batch(spark):
     docs = spark.createDataFrame([(0, "two words"), (1, "just three words")], "doc_id long, text string").repartitionByRange(2, "doc_id")
     assert sorted(tuple(r) for r in near_groups(docs).collect()) == [(0, 1, 0), (1, 1, 1)]
