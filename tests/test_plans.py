@@ -38,6 +38,13 @@ def test_top_k_is_take_ordered(spark, sf0001):
     assert "TakeOrderedAndProject" in _plan(jobs.top_partners_expected(spark, sf0001))
 
 
+def test_lines_are_made_distinct_without_hash_tables(spark, sf0001):
+    """Hash tables of all lines and orders would take several times the memory of sorting them."""
+    tables = SalesTables(spark, sf0001)
+    assert "Aggregate" not in _plan(tables.lines) + _plan(tables.headers)
+    assert tables.lines.exceptAll(tables.lines.distinct()).isEmpty()
+
+
 def test_hot_customer_is_split(spark, sf001):
     """Both sides of the customer join come straight from a shuffle, and a skewed one is split."""
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
