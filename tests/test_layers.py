@@ -87,6 +87,19 @@ def test_publish_results_stores_each_result(spark, sf0001, scratch):
         assert stored.exceptAll(direct).count() == 0
 
 
+def test_lines_meet_their_orders_once(spark, sf0001, scratch):
+    class Counted(SalesTables):
+        met = 0
+
+        @property
+        def orders(self):
+            Counted.met += 1
+            return super().orders
+
+    L.publish_results(Counted(spark, sf0001), L.Layers(spark, scratch + "/once", prefix="t8_"), {})
+    assert Counted.met == 1
+
+
 def test_readers_get_the_old_rows_until_the_new_ones_are_complete(spark, scratch):
     lay = L.Layers(spark, scratch + "/v", prefix="t7_")
     rows = lambda: sorted(r.n for r in lay.table("presentation", "numbers").collect())
