@@ -96,7 +96,7 @@ def test_lines_meet_their_orders_once(spark, sf0001, scratch):
             Counted.met += 1
             return super().orders
 
-    L.publish_results(Counted(spark, sf0001), L.Layers(spark, scratch + "/once", prefix="t8_"), {})
+    L.publish_results(Counted(spark, sf0001), L.Layers(spark, scratch + "/once", prefix="t18_"), {})
     assert Counted.met == 1
 
 
