@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from kontor import jobs
+from kontor.operators import dedupe
 from kontor.plans.marts import SalesTables
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -45,6 +48,16 @@ def test_lines_are_made_distinct_without_hash_tables(spark, sf0001):
     assert tables.lines.exceptAll(tables.lines.distinct()).isEmpty()
 
 
+@pytest.mark.parametrize("name", [
+    "products_bought_together",
+])
+def test_more_rows_go_to_more_tasks(spark, sf001, monkeypatch, name):
+    """A task gets no more rows, and so needs no more memory, when the tables grow."""
+    monkeypatch.setattr(dedupe, "ROWS_OF_TASK", 1000)
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", _plan(getattr(jobs, name)(spark, sf001)))]
+    assert max(tasks, default=0) * 1000 > spark.read.parquet(f"{sf001}/order_lines.parquet").count() / 2
+
+
 def test_hot_customer_is_split(spark, sf001):
     """Both sides of the customer join come straight from a shuffle, and a skewed one is split."""
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
