@@ -60,6 +60,20 @@ def test_more_rows_go_to_more_tasks(spark, sf001, monkeypatch, name):
     assert max(tasks, default=0) * 1000 > spark.read.parquet(f"{sf001}/order_lines.parquet").count() / 2
 
 
+@pytest.mark.parametrize("name", ["partition_lines_by_month"])
+def test_more_rows_go_to_more_tasks_in_steps(spark, sf001, monkeypatch, name):
+    """The same for jobs that run in several steps, whose last plan doesn't show the first ones."""
+    monkeypatch.setattr(dedupe, "ROWS_OF_TASK", 1000)
+    sc, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    sc.setJobGroup(name, name)
+    try:
+        getattr(jobs, name)(spark, sf001)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(k) for job in tracker.getJobIdsForGroup(name) for k in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) * 1000 > spark.read.parquet(f"{sf001}/order_lines.parquet").count() / 2
+
+
 def test_hot_customer_is_split(spark, sf001):
     """Both sides of the customer join come straight from a shuffle, and a skewed one is split."""
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
