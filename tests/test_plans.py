@@ -61,7 +61,7 @@ def test_more_rows_go_to_more_tasks(spark, sf001, monkeypatch, name):
     assert max(tasks, default=0) * 1000 > spark.read.parquet(f"{sf001}/order_lines.parquet").count() / 2
 
 
-@pytest.mark.parametrize("name", ["partition_lines_by_month"])
+@pytest.mark.parametrize("name", ["partition_lines_by_month", "partner_year_rank"])
 def test_more_rows_go_to_more_tasks_in_steps(spark, sf001, monkeypatch, name):
     """The same for jobs that run in several steps, whose last plan doesn't show the first ones."""
     monkeypatch.setattr(dedupe, "ROWS_OF_TASK", 1000)
