@@ -55,6 +55,7 @@ def test_lines_are_made_distinct_without_hash_tables(spark, sf0001):
     "sales_per_customer",
     "partner_year_totals",
     "yearly_top_cost",
+    "yearly_top_expected",
 ])
 def test_more_rows_go_to_more_tasks(spark, sf001, monkeypatch, name):
     """A task gets no more rows, and so needs no more memory, when the tables grow."""
