@@ -62,6 +62,7 @@ def test_lines_are_made_distinct_without_hash_tables(spark, sf0001):
     "monthly_ytd_series",
     "approx_distinct_customers_by_year",
     "customer_abs_change",
+    "customer_crossed_totals",
 ])
 def test_more_rows_go_to_more_tasks(spark, sf001, monkeypatch, name):
     """A task gets no more rows, and so needs no more memory, when the tables grow."""
