@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kontor.llm.text_bytes import map_rows, mix, segment_hashes, texts_in_slices, word_spans
+from kontor.llm.text_bytes import SMALL_SLICE_BYTES, map_rows, mix, segment_hashes, texts_in_slices, word_spans
 from kontor.llm.word_model import fold
 
 UNKNOWN = "und"
@@ -154,7 +154,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
 def _languages(column: pa.Array, model: LanguageModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Best language and its share of the words for each text; -1 without letters."""
-    for _, _, text, offsets in texts_in_slices(column):
+    for _, _, text, offsets in texts_in_slices(column, SMALL_SLICE_BYTES):
         best, share = np.full(len(offsets) - 1, -1), np.zeros(len(offsets) - 1)
         if len(text) and model.languages:
             text, starts, lengths, counts = word_spans(text, offsets)

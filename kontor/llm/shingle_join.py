@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kontor.llm.text_bytes import mix, texts_in_slices, word_hashes
+from kontor.llm.text_bytes import SMALL_SLICE_BYTES, mix, release_memory, texts_in_slices, word_hashes
 from kontor.operators.components import connected_components
 from kontor.session import shared_dir
 
@@ -46,7 +46,7 @@ UNCOMMON_SHARE = 0.6
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
-    for _, _, text, offsets in texts_in_slices(column):
+    for _, _, text, offsets in texts_in_slices(column, SMALL_SLICE_BYTES):
         if not len(text):
             yield from (np.zeros(0, np.uint64) for _ in offsets[1:])
             continue
@@ -66,6 +66,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             else:
                 yield np.unique(joined[at:at + n - words + 1] if n else joined[:0])
             at += n
+    release_memory()
 
 
 def _set_name(shingles: np.ndarray) -> tuple[int, int]:

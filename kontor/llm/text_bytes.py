@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; the working arrays take about 60 times as much.
 SLICE_BYTES = 1 << 20
+#: The same where nothing is gained from texts side by side.
+SMALL_SLICE_BYTES = 1 << 18
 
 _SPAN = 64
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -27,7 +29,18 @@ _BLANK[[9, 10, 11, 12, 13, 32]] = True
 def map_rows(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
     """``mapInArrow`` for tables whose column names may hold dots."""
     names = df.columns
-    return df.toDF(*(f"column{i}" for i in range(len(names)))).mapInArrow(lambda batches: function(b.rename_columns(names) for b in batches), schema)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(b.rename_columns(names) for b in batches)
+        release_memory()
+
+    return df.toDF(*(f"column{i}" for i in range(len(names)))).mapInArrow(mapped, schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker may do other work next."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -16,12 +16,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from kontor.llm.text_bytes import segment_hashes, texts_in_slices
+from kontor.llm.text_bytes import SMALL_SLICE_BYTES, release_memory, segment_hashes, texts_in_slices
 
 #: Places in a worker's memory of pieces; a newer piece takes the place of an older one.
-MEMORY_SLOTS = 1 << 22
+MEMORY_SLOTS = 1 << 21
 #: Ids held for remembered pieces before the memory starts afresh.
 MEMORY_IDS = 1 << 24
+#: New pieces encoded at once.  The tokenizer's answer takes about a kilobyte for each.
+NEW_PIECES = 1 << 13
 
 _LETTER, _DIGIT, _MARK, _QUOTE, _SPACE, _BREAK, _OTHER = range(7)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -56,7 +58,7 @@ class TokenIds:
 
     def _forget(self) -> None:
         self._hash = np.zeros(MEMORY_SLOTS, np.uint64)
-        self._place = np.zeros(MEMORY_SLOTS, np.int64)
+        self._place = np.zeros(MEMORY_SLOTS, np.uint32)
         self._length = np.zeros(MEMORY_SLOTS, np.int32)
         self._ids = np.zeros(1 << 16, np.uint32)
         self._used = 0
@@ -71,17 +73,19 @@ class TokenIds:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Gives (first row, end row, ids of these rows, offsets of each row into the ids)."""
-        for row, end, text, offsets in texts_in_slices(column):
-            if self._used > MEMORY_IDS:
-                self._forget()
-            ids, counts = self._encode(text, offsets)
+        for row, end, _, _ in texts_in_slices(column):
+            found = []
+            for _, _, text, offsets in texts_in_slices(column.slice(row, end - row), SMALL_SLICE_BYTES):
+                if self._used > MEMORY_IDS:
+                    self._forget()
+                found.append(self._encode(text, offsets))
+            ids, counts = (np.concatenate(part) for part in zip(*found))
             yield row, end, ids, np.concatenate(([0], np.cumsum(counts)))
 
     def rest(self) -> None:
-        """Give memory back to the system at the end of a task: a worker may do other work next."""
+        """Forget all pieces at the end of a task and give their memory back."""
         self._forget()
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     def _added_tokens(self, raw: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         """Places of added tokens; one that begins in a text and ends in the next is none."""
@@ -116,16 +120,19 @@ class TokenIds:
         keys = segment_hashes(text, starts, lengths)
         slots = (keys & np.uint64(MEMORY_SLOTS - 1)).astype(np.int64)
         known = self._hash[slots] == keys
-        place, length = self._place[slots], self._length[slots].astype(np.int64)
+        place, length = self._place[slots].astype(np.int64), self._length[slots].astype(np.int64)
         missing = np.flatnonzero(~known)
         if len(missing):
             new, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
             at = missing[first]
-            pieces = [raw[s:s + n].decode("utf-8", "replace") for s, n in zip(starts[at].tolist(), lengths[at].tolist())]
-            coded = [e.ids for e in self._model.encode_batch_fast(pieces, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-            places = self._used + np.cumsum(sizes) - sizes
-            self._keep(np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum())))
+            places, sizes = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+            for k in range(0, len(at), NEW_PIECES):
+                own = at[k:k + NEW_PIECES]
+                pieces = [raw[s:s + n].decode("utf-8", "replace") for s, n in zip(starts[own].tolist(), lengths[own].tolist())]
+                coded = [e.ids for e in self._model.encode_batch_fast(pieces, add_special_tokens=False)]
+                counts = np.fromiter(map(len, coded), np.int64, len(coded))
+                places[k:k + NEW_PIECES], sizes[k:k + NEW_PIECES] = self._used + np.cumsum(counts) - counts, counts
+                self._keep(np.fromiter((i for ids in coded for i in ids), np.uint32, int(counts.sum())))
             to = slots[at]
             self._hash[to], self._place[to], self._length[to] = new, places, sizes
             place[missing], length[missing] = places[back], sizes[back]

@@ -35,6 +35,22 @@ def test_ids_of_pieces_are_ids_of_the_text(name):
             assert ids[offsets[i]:offsets[i + 1]].tolist() == want(texts[row + i]), texts[row + i]
 
 
+def test_new_pieces_reach_the_tokenizer_in_bounded_runs():
+    encoder, sizes = TokenIds(tokenizer_file(FILES[1])), []
+    model = encoder._model
+
+    class Noting:
+        def encode_batch_fast(self, pieces, **options):
+            sizes.append(len(pieces))
+            return model.encode_batch_fast(pieces, **options)
+
+    encoder._model = Noting()
+    text = " ".join(f"w{i}" for i in range(30_000))
+    (_, _, ids, _), = encoder.encode(pa.array([text]))
+    assert ids.tolist() == whole(FILES[1])(text)
+    assert sum(sizes) > 30_000 and max(sizes) < 10_000
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(0)
     for top in (1, 2, 50_000, 2**32, 2**60, 2**63):
