@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,8 @@ from kontor.schemas import RAW_TABLES
 from kontor.session import shared_dir
 
 LAYERS = ("raw", "processed", "presentation")
+#: Independent tables stored at the same time, so that the last tasks of one leave no core idle.
+STORED_TOGETHER = 4
 
 #: Column order of each processed table.
 PROCESSED_COLUMNS = {
@@ -102,6 +106,21 @@ class Layers:
         writer.saveAsTable(stored)
         return self._staged(layer, table, letter, df.columns)
 
+    def stage_all(self, builds: dict[str, Callable[[], DataFrame]], layer: str, partitions: dict[str, Sequence[str]] | None = None) -> dict[str, DataFrame]:
+        """:meth:`stage` tables that do not read each other, several at a time; returns the rows of each."""
+        self.ensure_namespaces()
+
+        def store(table: str) -> DataFrame:
+            return self.stage(builds[table](), layer, table, (partitions or {}).get(table))
+
+        with ThreadPoolExecutor(STORED_TOGETHER) as pool:
+            waiting = {table: pool.submit(inheritable_thread_target(self.spark)(store), table) for table in builds}
+            try:
+                return {table: stored.result() for table, stored in waiting.items()}
+            except BaseException:
+                pool.shutdown(cancel_futures=True)
+                raise
+
     def append(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]) -> None:
         """Add rows to the version of a partitioned table that readers get, as new files of their partitions."""
         df.hint("rebalance", *partition_by).write.mode("append").format("parquet").partitionBy(*partition_by).saveAsTable(self.version(layer, table))
@@ -307,12 +326,11 @@ def _publish(tables: SalesTables, layers: Layers, at: dt.datetime | None = None,
 
     Each mart is built from the stored one before it where that holds its lines, so that lines meet their orders once.
     """
-    marts: dict[str, DataFrame] = {}
-    builds = {"sales_wide": lambda: tables.widened(marts["line_customer"]), "on_order": lambda: build_on_order(marts["sales_wide"], at or tables.at)}
-    for name in MARTS:
-        marts[name] = layers.stage(builds[name]() if name in builds else _mart(tables, name, at), "presentation", name)
+    marts = layers.stage_all({name: lambda name=name: _mart(tables, name, at) for name in MARTS[:2]}, "presentation")
+    marts["sales_wide"] = layers.stage(tables.widened(marts["line_customer"]), "presentation", "sales_wide")
+    marts["on_order"] = layers.stage(build_on_order(marts["sales_wide"], at or tables.at), "presentation", "on_order")
     source = StoredMarts(tables, marts)
-    stored = marts | {name: layers.stage(build(source), "presentation", name) for name, build in results.items()}
+    stored = marts | layers.stage_all({name: lambda build=build: build(source) for name, build in results.items()}, "presentation")
     layers.switch("presentation", list(stored))
     return [(name, rows.count()) for name, rows in stored.items()]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,17 @@ def test_lines_meet_their_orders_once(spark, sf0001, scratch):
     assert Counted.met == 1
 
 
+def test_independent_results_are_stored_at_the_same_time(spark, sf0001, scratch):
+    both = Barrier(2, timeout=30)
+
+    def result(tables):
+        both.wait()
+        return spark.range(3).toDF("n")
+
+    counts = L.publish_results(SalesTables(spark, sf0001), L.Layers(spark, scratch + "/both", prefix="t19_"), {"one": result, "two": result})
+    assert sorted(map(tuple, counts.collect())) == [("one", 3), ("two", 3)]
+
+
 def test_readers_get_the_old_rows_until_the_new_ones_are_complete(spark, scratch):
     lay = L.Layers(spark, scratch + "/v", prefix="t7_")
     rows = lambda: sorted(r.n for r in lay.table("presentation", "numbers").collect())
