@@ -201,10 +201,8 @@ def ingest(spark: SparkSession, raw_dir: str, table: str, layers: Layers,
 
 def ingest_all(tables: SalesTables, layers: Layers) -> dict[str, DataFrame]:
     """Clean every raw extract; readers get the new processed tables when all are written."""
-    stored = {}
-    for name in RAW_TABLES:
-        df = tables.processed(name).select(*PROCESSED_COLUMNS[name])
-        stored[name] = layers.stage(df, "processed", name, partition_by=PARTITIONS.get(name))
+    builds = {name: lambda name=name: tables.processed(name).select(*PROCESSED_COLUMNS[name]) for name in RAW_TABLES}
+    stored = layers.stage_all(builds, "processed", PARTITIONS)
     layers.switch("processed", list(stored))
     return stored
 
